@@ -30,24 +30,28 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir`` (or an already set
-    checkpoint directory).  Only when neither is set, as in a local test
-    session, a fresh folder is created and registered as the checkpoint dir.
+    The folder comes from the context's checkpoint directory, which Spark
+    sets from ``spark.checkpoint.dir``.  Only when it is unset, as in a local
+    test session, a fresh folder is created and registered.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
-    if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
-    if not root:
-        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    sc.setCheckpointDir(root)
-    # setCheckpointDir appends a per-application subfolder; reuse it.
-    return sc.getCheckpointDir() or root
+    if root:
+        return root
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    return sc.getCheckpointDir()
+
+
+def to_uri(path: str) -> str:
+    """A path as a URI that both Spark and pyarrow accept."""
+    if path.startswith("file:///"):
+        return path
+    if path.startswith("file:/"):
+        return "file:///" + path[len("file:/"):].lstrip("/")
+    if "://" in path:
+        return path
+    return "file://" + path
 
 
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
