@@ -1,9 +1,11 @@
 """Monthly Parquet sinks with per-partition completion records.
 
 A published table is written as Snappy Parquet under
-``{root}/{table}/year=YYYY/month=MM/``.  Rows are range-partitioned on
-(year, month, row-order keys), so a large month is spread over several tasks
-and files instead of landing in one, and each file is sorted in export order.
+``{root}/{table}/year=YYYY/month=MM/``.  The per-month row counts, which the
+read-back check needs anyway, size a number of hash buckets per month (about
+`rows_per_file` rows each); rows are shuffled on (month, bucket), so a large
+month is spread over several tasks and files instead of landing in one, with
+no sampling pass over the input.  Each file is sorted in export order.
 
 A month counts as completed only when its completion record exists; the record
 is appended after the month's data has committed and its read-back row count
@@ -20,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from tidemark.schemas import EXPORT_ORDER, PUBLISHED_SCHEMAS
+from tidemark.schemas import EXPORT_ORDER, FILE_SPREAD_KEY, PUBLISHED_SCHEMAS
 
 COMPLETED_DIR = "completed"
+ROWS_PER_FILE = 1_000_000
 MAX_RECORDS_PER_FILE = 2_000_000
 
 
@@ -97,6 +100,7 @@ def read_written(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def write_monthly(df: DataFrame, root: str, table: str, done: list[str] | None = None,
                   overwrite: bool = False, secret_fragment: str | None = None,
+                  rows_per_file: int = ROWS_PER_FILE,
                   max_records_per_file: int = MAX_RECORDS_PER_FILE,
                   verify: bool = True) -> DataFrame:
     """Write the months of `df` that are not completed; return their (period, row_count).
@@ -125,11 +129,17 @@ def write_monthly(df: DataFrame, root: str, table: str, done: list[str] | None =
     expected = spark.createDataFrame(expected_rows, "period string, row_count bigint")
 
     keys = EXPORT_ORDER[table]
-    staged = rows.withColumn("year", F.substring("period", 1, 4)).withColumn(
-        "month", F.substring("period", 6, 2)
-    ).drop("period")
-    staged = staged.repartitionByRange("year", "month", *keys).sortWithinPartitions(
-        "year", "month", *keys
+    # One entry per month: bounded by the calendar, not by the data.
+    n_buckets = {r["period"]: max(1, -(-r["row_count"] // rows_per_file)) for r in expected_rows}
+    bucket_of = F.create_map(*[x for p, n in n_buckets.items() for x in (F.lit(p), F.lit(n))])
+    spread = F.pmod(F.xxhash64(F.col(FILE_SPREAD_KEY[table])), F.element_at(bucket_of, F.col("period")))
+    staged = (
+        rows.withColumn("_bucket", spread)
+        .repartition(sum(n_buckets.values()), "period", "_bucket")
+        .withColumn("year", F.substring("period", 1, 4))
+        .withColumn("month", F.substring("period", 6, 2))
+        .drop("period", "_bucket")
+        .sortWithinPartitions("year", "month", *keys)
     )
     (
         staged.write.mode("overwrite")
