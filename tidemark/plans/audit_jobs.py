@@ -82,9 +82,14 @@ def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
     }
     parts = []
     for table in PUBLISHED_TABLES:
-        src = sources[table].agg(F.count(F.lit(1)).alias("source_count"))
-        pub = P.build_table(s, table).agg(F.count(F.lit(1)).alias("published_count"))
-        parts.append(src.crossJoin(pub).select(F.lit(table).alias("table_name"), "*"))
+        # Tag each source row and each published row, then count both in one aggregate.
+        src = sources[table].select(F.lit(1).alias("s"), F.lit(0).alias("p"))
+        pub = P.build_table(s, table).select(F.lit(0).alias("s"), F.lit(1).alias("p"))
+        parts.append(src.unionByName(pub).agg(
+            F.lit(table).alias("table_name"),
+            F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("source_count"),
+            F.coalesce(F.sum("p"), F.lit(0)).cast("bigint").alias("published_count"),
+        ))
     out = Q.union_all(parts)
     delta = F.col("source_count") - F.col("published_count")
     return out.select(
