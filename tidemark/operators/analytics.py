@@ -109,17 +109,22 @@ def calibration_curve(points: DataFrame) -> DataFrame:
     )
 
 
-def top_markets(markets: DataFrame, resolutions: DataFrame, k: int = 10, digits: int = 2) -> DataFrame:
-    """The k markets with the largest total volume (NULL volumes excluded)."""
+def top_markets(markets: DataFrame, resolutions: DataFrame, k: int = 10, digits: int = 2,
+                keep_null: bool = False) -> DataFrame:
+    """The k markets with the largest total volume.
+
+    NULL volumes are excluded, or with `keep_null` ranked after every known volume.
+    """
     resolved = resolutions.select("market_id").distinct().withColumn("_res", F.lit(True))
+    order = [F.col("total_volume_usd").desc_nulls_last(), F.col("market_id").asc()]
+    candidates = markets if keep_null else markets.where(F.col("total_volume_usd").isNotNull())
     ranked = (
-        markets.where(F.col("total_volume_usd").isNotNull())
-        .select("market_id", "title", "category", "total_volume_usd")
-        .orderBy(F.col("total_volume_usd").desc(), F.col("market_id").asc())
+        candidates.select("market_id", "title", "category", "total_volume_usd")
+        .orderBy(*order)
         .limit(k)
     )
     out = ranked.join(resolved, "market_id", "left")
-    w = Window.orderBy(F.col("total_volume_usd").desc(), F.col("market_id").asc())
+    w = Window.orderBy(*order)
     return out.select(
         F.row_number().over(w).cast("int").alias("rank"),
         "market_id", "title", "category",

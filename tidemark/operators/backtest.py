@@ -70,6 +70,31 @@ def _bar_return(open_: Column, next_open: Column, cap: float) -> Column:
     )
 
 
+def series_window() -> Window:
+    """Row order of a market's series: bar time, then open, then close."""
+    return Window.partitionBy("market_id").orderBy("observed_at", "open", "close")
+
+
+def sma_signal(bars: DataFrame, window: int = 14) -> DataFrame:
+    """Trailing mean of close (NULL until the frame is full) and the strict long signal."""
+    frame = series_window().rowsBetween(-(window - 1), 0)
+    exact = F.col("close").cast(EXACT)
+    full = F.count("close").over(frame) == window
+    return bars.withColumn("sma", F.when(full, F.avg("close").over(frame))).withColumn(
+        "signal", F.when(full & (exact * window > F.sum(exact).over(frame)), 1).otherwise(0).cast("int")
+    )
+
+
+def forward_return(bars: DataFrame, cap: float = 0.5) -> DataFrame:
+    """Next bar's open over this open, minus one, clipped to ±cap; NULL on the last bar."""
+    return bars.withColumn("bar_return", _bar_return(F.col("open"), F.lead("open", 1).over(series_window()), cap))
+
+
+def strategy_return(bars: DataFrame) -> DataFrame:
+    """Previous bar's signal (0 on the first bar) times this bar's forward return."""
+    return bars.withColumn("strat_return", F.lag("signal", 1, 0).over(series_window()) * F.col("bar_return"))
+
+
 def backtest_series(universe: DataFrame, windows: list[int], tolerance: int = 86400,
                     cap: float = 0.5) -> DataFrame:
     """Per market and bar: bar_return and, for each window w, sma_w, signal_w and strat_w.

@@ -41,6 +41,44 @@ def license_json(license: dict | None = None) -> Column:
     return C.to_json_text(license_column(license))
 
 
+def stamp_provenance(df: DataFrame, venue: str = DEFAULT_VENUE, license: dict | None = None,
+                     derived: bool | None = False) -> DataFrame:
+    """Add the venue, the license block as JSON text and, unless None, a constant derived flag."""
+    out = df.withColumn("venue", F.lit(venue)).withColumn("license", license_json(license))
+    return out if derived is None else out.withColumn("derived", F.lit(derived))
+
+
+def encode_json_columns(df: DataFrame) -> DataFrame:
+    """Turn every map, array and struct column into JSON text, keeping NULL fields.
+
+    A NULL value stays NULL.
+    """
+    from pyspark.sql.types import ArrayType, MapType, StructType
+
+    return df.select(*[
+        C.to_json_text(f.name).alias(f.name)
+        if isinstance(f.dataType, (ArrayType, MapType, StructType)) else F.col(f.name)
+        for f in df.schema.fields
+    ])
+
+
+def conform_schema(df: DataFrame, table: str) -> DataFrame:
+    """Select, order and cast columns to a published table's declared schema.
+
+    Numeric text is parsed; values that do not parse, and missing columns,
+    become NULL rather than failing the job.  Nested columns are encoded as
+    JSON text first.
+    """
+    from tidemark.schemas import PUBLISHED_SCHEMAS
+
+    encoded = encode_json_columns(df)
+    present = set(encoded.columns)
+    return encoded.select(*[
+        (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in PUBLISHED_SCHEMAS[table].fields
+    ])
+
+
 # ------------------------------------------------------------------ candles
 def daily_bars(price_bars: DataFrame) -> DataFrame:
     """Bars whose period is exactly '1 day'."""

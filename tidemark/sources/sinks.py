@@ -160,3 +160,36 @@ def write_monthly(df: DataFrame, root: str, table: str, done: list[str] | None =
             raise PartitionCountMismatch(f"{table}: {bad} month(s) read back with a different row count")
     _record_completion(spark, root, table, expected)
     return expected
+
+
+def write_jsonl_monthly(df: DataFrame, root: str, table: str, done: list[str] | None = None) -> DataFrame:
+    """Stage rows as newline-delimited JSON, one folder per UTC month, nested values kept.
+
+    NULL fields are written explicitly.  Months listed in `done` or already
+    completed under `root` are skipped; each written month gets a completion
+    record with its row count.  Returns (period, row_count) of the months written.
+    """
+    spark = df.sparkSession
+    jsonl_root = f"{root.rstrip('/')}/jsonl"
+    rows = df
+    skip = completed_periods(spark, jsonl_root, table).select("period")
+    if done:
+        skip = skip.unionByName(spark.createDataFrame([(p,) for p in done], "period string"))
+    rows = rows.join(F.broadcast(skip.distinct()), "period", "left_anti")
+    counts = rows.groupBy("period").agg(F.count(F.lit(1)).alias("row_count")).collect()
+    if not counts:
+        return spark.createDataFrame([], "period string, row_count bigint")
+    (
+        rows.withColumn("year", F.substring("period", 1, 4))
+        .withColumn("month", F.substring("period", 6, 2))
+        .drop("period")
+        .repartition("year", "month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("ignoreNullFields", "false")
+        .partitionBy("year", "month")
+        .json(table_dir(jsonl_root, table))
+    )
+    result = spark.createDataFrame(counts, "period string, row_count bigint")
+    _record_completion(spark, jsonl_root, table, result)
+    return result

@@ -97,3 +97,28 @@ def scan_table(spark: SparkSession, root: str, table: str) -> DataFrame:
         .option("pathGlobFilter", "*.parquet")
         .parquet(f"{root.rstrip('/')}/{table}")
     )
+
+
+def read_jsonl(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read newline-delimited JSON files of a published table as typed rows.
+
+    Lines are read as text, so a bad line never aborts the read: each line is
+    classified (blank, rejected or accepted) by the strict converter and typed
+    with the table's declared schema.  Returns the classified lines with
+    ``source_file`` and 1-based ``line_no`` within each file.
+    """
+    from pyspark.sql import Window
+
+    from tidemark.plans.convert import classify_lines
+
+    text = (
+        spark.read.text(path)
+        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"),
+                F.monotonically_increasing_id().alias("_pos"))
+    )
+    numbered = text.select(
+        F.concat_ws("/", F.lit(table), F.regexp_extract("file_path", r"[^/]+$", 0)).alias("source_file"),
+        F.row_number().over(Window.partitionBy("file_path").orderBy("_pos")).cast("bigint").alias("line_no"),
+        "line",
+    )
+    return classify_lines(numbered, table)
