@@ -158,12 +158,3 @@ EXPORT_ORDER = {
     "trades": ["observed_at", "trade_id"],
 }
 
-# Column hashed to spread a large month over several files; rows sharing it
-# (an instrument's bars, a market's legs) stay in one file.
-FILE_SPREAD_KEY = {
-    "markets": "market_id",
-    "outcomes": "market_id",
-    "candles_1d": "instrument_id",
-    "resolutions": "resolution_id",
-    "trades": "trade_id",
-}

@@ -1,15 +1,17 @@
 """Monthly Parquet sinks with per-partition completion records.
 
 A published table is written as Snappy Parquet under
-``{root}/{table}/year=YYYY/month=MM/``.  The per-month row counts, which the
-read-back check needs anyway, size a number of hash buckets per month (about
-`rows_per_file` rows each); rows are shuffled on (month, bucket), so a large
-month is spread over several tasks and files instead of landing in one, with
-no sampling pass over the input.  Each file is sorted in export order.
+``{root}/{table}/year=YYYY/month=MM/`` in one pass over its input.  Rows are
+shuffled with a rebalance on (year, month): adaptive execution splits a large
+month into several tasks and files by the runtime size of the shuffle, and
+packs small months together, without a sampling or counting pass.  Each file
+is sorted in export order.  The write observes its own row count and month
+set; afterwards the written months are counted back from the files and must
+add up to what the write saw.
 
 A month counts as completed only when its completion record exists; the record
-is appended after the month's data has committed and its read-back row count
-has matched.  A resumed run skips completed months and never tops them up; a
+is appended after the month's data has committed and its read-back count has
+been checked.  A resumed run skips completed months and never tops them up; a
 failed partition raises.
 """
 
@@ -17,15 +19,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from tidemark.schemas import EXPORT_ORDER, FILE_SPREAD_KEY, PUBLISHED_SCHEMAS
+from tidemark.schemas import EXPORT_ORDER, PUBLISHED_SCHEMAS
 
 COMPLETED_DIR = "completed"
-ROWS_PER_FILE = 1_000_000
 MAX_RECORDS_PER_FILE = 2_000_000
 
 
@@ -98,11 +99,37 @@ def read_written(spark: SparkSession, root: str, table: str) -> DataFrame:
     return df.withColumn("period", F.concat_ws("-", "year", "month")).drop("year", "month")
 
 
+def _skip_completed(rows: DataFrame, root: str, table: str, done: list[str] | None) -> DataFrame:
+    spark = rows.sparkSession
+    skip = completed_periods(spark, root, table).select("period")
+    if done:
+        skip = skip.unionByName(spark.createDataFrame([(p,) for p in done], "period string"))
+    # One row per finished month: small by construction.
+    return rows.join(F.broadcast(skip.distinct()), "period", "left_anti")
+
+
+def _observed(seen: Observation) -> dict:
+    """Metrics of a finished write; empty when the optimizer removed an empty input."""
+    try:
+        return dict(seen.get)
+    except Exception:
+        return {"rows": 0, "periods": []}
+
+
+def _monthly(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows with year and month columns, rebalanced per month and sorted in export order."""
+    return (
+        rows.withColumn("year", F.substring("period", 1, 4))
+        .withColumn("month", F.substring("period", 6, 2))
+        .drop("period")
+        .hint("rebalance", "year", "month")
+        .sortWithinPartitions("year", "month", *keys)
+    )
+
+
 def write_monthly(df: DataFrame, root: str, table: str, done: list[str] | None = None,
                   overwrite: bool = False, secret_fragment: str | None = None,
-                  rows_per_file: int = ROWS_PER_FILE,
-                  max_records_per_file: int = MAX_RECORDS_PER_FILE,
-                  verify: bool = True) -> DataFrame:
+                  max_records_per_file: int = MAX_RECORDS_PER_FILE) -> DataFrame:
     """Write the months of `df` that are not completed; return their (period, row_count).
 
     `df` carries the table's published columns plus ``period`` ('YYYY-MM').
@@ -114,52 +141,37 @@ def write_monthly(df: DataFrame, root: str, table: str, done: list[str] | None =
     cols = [f.name for f in PUBLISHED_SCHEMAS[table].fields]
     rows = df.select(*cols, "period")
     if not overwrite:
-        skip = completed_periods(spark, root, table).select("period")
-        if done:
-            skip = skip.unionByName(spark.createDataFrame([(p,) for p in done], "period string"))
-        # One row per finished month: small by construction.
-        rows = rows.join(F.broadcast(skip.distinct()), "period", "left_anti")
+        rows = _skip_completed(rows, root, table, done)
     rows = guard_secrets(rows, secret_fragment)
 
-    # Expected rows per month, from a column-pruned pass over the same plan;
-    # the result holds one small row per month.
-    expected_rows = rows.groupBy("period").agg(F.count(F.lit(1)).alias("row_count")).collect()
-    if not expected_rows:
-        return spark.createDataFrame([], "period string, row_count bigint")
-    expected = spark.createDataFrame(expected_rows, "period string, row_count bigint")
-
-    keys = EXPORT_ORDER[table]
-    # One entry per month: bounded by the calendar, not by the data.
-    n_buckets = {r["period"]: max(1, -(-r["row_count"] // rows_per_file)) for r in expected_rows}
-    bucket_of = F.create_map(*[x for p, n in n_buckets.items() for x in (F.lit(p), F.lit(n))])
-    spread = F.pmod(F.xxhash64(F.col(FILE_SPREAD_KEY[table])), F.element_at(bucket_of, F.col("period")))
-    staged = (
-        rows.withColumn("_bucket", spread)
-        .repartition(sum(n_buckets.values()), "period", "_bucket")
-        .withColumn("year", F.substring("period", 1, 4))
-        .withColumn("month", F.substring("period", 6, 2))
-        .drop("period", "_bucket")
-        .sortWithinPartitions("year", "month", *keys)
-    )
+    seen = Observation(f"write_{table}")
+    observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set("period").alias("periods"))
     (
-        staged.write.mode("overwrite")
+        _monthly(observed, EXPORT_ORDER[table]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("year", "month")
         .parquet(table_dir(root, table))
     )
-
-    if verify:
-        written = read_written(spark, root, table).join(
-            F.broadcast(expected.select("period")), "period", "left_semi"
-        ).groupBy("period").agg(F.count(F.lit(1)).alias("written"))
-        check = expected.join(written, "period", "left")
-        bad = check.where(~F.col("row_count").eqNullSafe(F.col("written"))).count()
-        if bad:
-            raise PartitionCountMismatch(f"{table}: {bad} month(s) read back with a different row count")
-    _record_completion(spark, root, table, expected)
-    return expected
+    metrics = _observed(seen)
+    periods = sorted(metrics.get("periods") or [])
+    if not periods:
+        return spark.createDataFrame([], "period string, row_count bigint")
+    # Counting written files reads their footers, not their rows.
+    counts = (
+        read_written(spark, root, table).where(F.col("period").isin(periods))
+        .groupBy("period").agg(F.count(F.lit(1)).alias("row_count")).collect()
+    )
+    written = {r["period"]: r["row_count"] for r in counts}
+    if set(written) != set(periods) or sum(written.values()) != metrics["rows"]:
+        raise PartitionCountMismatch(
+            f"{table}: wrote {metrics['rows']} rows in {len(periods)} month(s), "
+            f"read back {sum(written.values())} rows in {len(written)}"
+        )
+    result = spark.createDataFrame(sorted(written.items()), "period string, row_count bigint")
+    _record_completion(spark, root, table, result)
+    return result
 
 
 def write_jsonl_monthly(df: DataFrame, root: str, table: str, done: list[str] | None = None) -> DataFrame:
@@ -171,25 +183,29 @@ def write_jsonl_monthly(df: DataFrame, root: str, table: str, done: list[str] |
     """
     spark = df.sparkSession
     jsonl_root = f"{root.rstrip('/')}/jsonl"
-    rows = df
-    skip = completed_periods(spark, jsonl_root, table).select("period")
-    if done:
-        skip = skip.unionByName(spark.createDataFrame([(p,) for p in done], "period string"))
-    rows = rows.join(F.broadcast(skip.distinct()), "period", "left_anti")
-    counts = rows.groupBy("period").agg(F.count(F.lit(1)).alias("row_count")).collect()
-    if not counts:
-        return spark.createDataFrame([], "period string, row_count bigint")
+    rows = _skip_completed(df, jsonl_root, table, done)
+    seen = Observation(f"jsonl_{table}")
+    observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set("period").alias("periods"))
     (
-        rows.withColumn("year", F.substring("period", 1, 4))
-        .withColumn("month", F.substring("period", 6, 2))
-        .drop("period")
-        .repartition("year", "month")
-        .write.mode("overwrite")
+        _monthly(observed, EXPORT_ORDER[table]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
         .partitionBy("year", "month")
         .json(table_dir(jsonl_root, table))
     )
-    result = spark.createDataFrame(counts, "period string, row_count bigint")
+    metrics = _observed(seen)
+    periods = sorted(metrics.get("periods") or [])
+    if not periods:
+        return spark.createDataFrame([], "period string, row_count bigint")
+    written = (
+        spark.read.schema("year string, month string").option("basePath", table_dir(jsonl_root, table))
+        .json(table_dir(jsonl_root, table))
+        .select(F.concat_ws("-", "year", "month").alias("period"))
+        .where(F.col("period").isin(periods))
+        .groupBy("period").agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    result = spark.createDataFrame(written.collect(), "period string, row_count bigint")
+    if result.agg(F.sum("row_count")).collect()[0][0] != metrics["rows"]:
+        raise PartitionCountMismatch(f"{table}: staged JSON lines read back with a different row count")
     _record_completion(spark, jsonl_root, table, result)
     return result
