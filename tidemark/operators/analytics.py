@@ -109,6 +109,24 @@ def calibration_curve(points: DataFrame) -> DataFrame:
     )
 
 
+def calibration_by_category(points: DataFrame, markets: DataFrame) -> DataFrame:
+    """Calibration curve per market category (NULL as '(uncategorized)')."""
+    cats = markets.select(
+        "market_id", F.coalesce(F.col("category"), F.lit("(uncategorized)")).alias("category")
+    )
+    return (
+        points.join(cats, "market_id", "inner")
+        .withColumn("bin", C.price_bin("last_price"))
+        .where(F.col("bin").isNotNull())
+        .groupBy("category", "bin")
+        .agg(
+            F.count(F.lit(1)).alias("n_markets"),
+            F.avg(F.col("yes_won").cast("double")).alias("yes_rate"),
+            F.avg("last_price").alias("avg_price"),
+        )
+    )
+
+
 def top_markets(markets: DataFrame, resolutions: DataFrame, k: int = 10, digits: int = 2,
                 keep_null: bool = False) -> DataFrame:
     """The k markets with the largest total volume.

@@ -53,6 +53,13 @@ def point_in_time_calibration(spark: SparkSession, root: str, t: int = DEFAULT_A
     return A.calibration_curve(points)
 
 
+def calibration_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Calibration per category: is the market better calibrated in some domains than others?"""
+    s = _src(spark, root)
+    points = A.calibration_points(s.price_bars, s.prediction_outcomes, s.prediction_markets, s.resolutions)
+    return A.calibration_by_category(points, s.prediction_markets)
+
+
 def resolved_binary_markets(spark: SparkSession, root: str, require_label: bool = False) -> DataFrame:
     s = _src(spark, root)
     pairs = A.resolved_binary(s.prediction_markets, s.resolutions, s.prediction_outcomes, require_label)

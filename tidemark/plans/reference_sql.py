@@ -84,6 +84,15 @@ POINT_IN_TIME_CALIBRATION = _curve(
     _calibration_points(bars=_known("price_bars"), res=_known("resolutions"))
 )
 
+CALIBRATION_BY_CATEGORY = f"""
+SELECT coalesce(m.category, '(uncategorized)') AS category, bin, CAST(count(*) AS BIGINT) AS n_markets,
+       avg(yes_won) AS yes_rate, avg(last_price) AS avg_price
+FROM (SELECT *, {_BIN} AS bin FROM ({CALIBRATION_POINTS}) p) q
+JOIN prediction_markets m ON m.market_id = q.market_id
+WHERE bin IS NOT NULL
+GROUP BY 1, 2
+"""
+
 TOP_MARKETS_BY_VOLUME = """
 SELECT CAST(row_number() OVER (ORDER BY total_volume_usd DESC, market_id ASC) AS INTEGER) AS rank,
        market_id, title, category,
@@ -628,6 +637,7 @@ REFERENCE_SQL = {
     "calibration_curve": CALIBRATION_CURVE,
     "calibration_curve_released": CALIBRATION_CURVE_RELEASED,
     "point_in_time_calibration": POINT_IN_TIME_CALIBRATION,
+    "calibration_by_category": CALIBRATION_BY_CATEGORY,
     "top_markets_by_volume": TOP_MARKETS_BY_VOLUME,
     "monthly_bar_coverage": MONTHLY_BAR_COVERAGE,
     "coverage_summary": COVERAGE_SUMMARY,
