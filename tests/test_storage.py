@@ -97,6 +97,9 @@ def test_inventory_hashes_match_hashlib_and_manifests_verify(spark):
     checked = M.verify_manifests(inventory, out).collect()
     assert all(r.has_manifest and r.id_matches and r.files_missing == r.files_extra == r.hash_mismatches == 0
                for r in checked)
+    dropped = inventory.where(F.col("period") != "2026-03")
+    extra = {r.period: r for r in M.verify_manifests(dropped, out).collect()}
+    assert extra["2026-03"].has_manifest and extra["2026-03"].files_extra >= 1 and not extra["2026-03"].id_matches
     tampered = inventory.withColumn("sha256", F.when(F.col("period") == "2026-02", F.lit("0" * 64)).otherwise(F.col("sha256")))
     bad = {r.period: r for r in M.verify_manifests(tampered, out).collect()}
     assert bad["2026-02"].hash_mismatches >= 1 and not bad["2026-02"].id_matches
@@ -138,3 +141,24 @@ def test_trades_are_deduplicated_before_the_write(spark):
     sinks.write_monthly(rows, out, "trades")
     back = sinks.read_written(spark, out, "trades").collect()
     assert [r.trade_id for r in back] == ["t1"] and back[0].derived is True
+
+
+def crc(path: str) -> str:
+    return os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc")
+
+
+def test_verify_release_detects_a_changed_file(spark, roots):
+    out = fresh()
+    P.publish_release(spark, roots["sf0.001"], out_root=out).collect()
+    clean = P.verify_release(spark, out).collect()
+    assert clean and all(r.has_manifest and r.id_matches and r.hash_mismatches == 0 for r in clean)
+    victim, donor = sorted(glob.glob(f"{out}/trades/year=*/month=*/*.parquet"))[:2]
+    # Swap in another file's bytes (and its checksum sidecar), as a silent rewrite would.
+    for src, dst in ((donor, victim), (crc(donor), crc(victim))):
+        with open(src, "rb") as fh:
+            data = fh.read()
+        with open(dst, "wb") as fh:
+            fh.write(data)
+    checked = P.verify_release(spark, out, tables=["trades"]).collect()
+    bad = [r for r in checked if r.hash_mismatches or not r.id_matches]
+    assert len(bad) == 1

@@ -52,16 +52,22 @@ def period_of_path(path_col):
     return F.when(y != "", F.concat_ws("-", y, m))
 
 
-def file_inventory(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
+def file_inventory(spark: SparkSession, root: str, tables: list[str], count_rows: bool = True) -> DataFrame:
     """Per Parquet file of a release: table, period, name, SHA-256, size and row count.
 
-    Paths are relative to `root`.  Row counts come from the files' own
-    metadata column, so every file is counted, including empty ones (0).
+    Paths are relative to `root`.  Row counts come from reading the files with
+    their declared schema, so every file is counted, including empty ones (0);
+    an unreadable file fails the job.  Without `count_rows` the count is NULL
+    and only bytes are read, which is what checking hashes needs.
     """
+    from tidemark.schemas import PUBLISHED_SCHEMAS
+
     base = root.rstrip("/")
     parts = []
     for table in tables:
         tdir = f"{base}/{table}"
+        # Files may have changed since this session last listed them.
+        spark.catalog.refreshByPath(tdir)
         files = (
             spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
@@ -69,16 +75,23 @@ def file_inventory(spark: SparkSession, root: str, tables: list[str]) -> DataFra
             .load(tdir)
             .select("path", F.col("length").alias("size_bytes"), F.sha2("content", 256).alias("sha256"))
         )
-        counts = (
-            spark.read.option("recursiveFileLookup", "true").parquet(tdir)
-            .select(F.col("_metadata.file_path").alias("path"))
-            .groupBy("path").agg(F.count(F.lit(1)).alias("row_count"))
-        )
-        inv = files.join(counts, "path", "left").select(
+        if count_rows:
+            reader = spark.read.option("recursiveFileLookup", "true")
+            if table in PUBLISHED_SCHEMAS:
+                reader = reader.schema(PUBLISHED_SCHEMAS[table])
+            counts = (
+                reader.parquet(tdir)
+                .select(F.col("_metadata.file_path").alias("path"))
+                .groupBy("path").agg(F.count(F.lit(1)).alias("row_count"))
+            )
+            files = files.join(counts, "path", "left")
+            rows = F.coalesce("row_count", F.lit(0)).cast("bigint")
+        else:
+            rows = F.lit(None).cast("bigint")
+        inv = files.select(
             F.lit(table).alias("table_name"),
             F.regexp_replace("path", r"^.*?/" + table + "/", table + "/").alias("path"),
-            "sha256", "size_bytes",
-            F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+            "sha256", "size_bytes", rows.alias("row_count"),
         )
         parts.append(inv)
     out = parts[0]
@@ -211,17 +224,45 @@ def release_snapshot(inventory: DataFrame, table_name: str | None = None,
     )
 
 
-def verify_manifests(inventory: DataFrame, root: str) -> DataFrame:
+def manifest_folders(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:
+    """Folders under root holding a manifest, in either month layout, relative to root.
+
+    Listing is a file-system glob (metadata only), one entry per partition.
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    qualified = fs.makeQualified(base).toString().rstrip("/")
+    found = []
+    for pattern in (f"/*/*/*/{MANIFEST_NAME}", f"/*/year=*/month=*/{MANIFEST_NAME}"):
+        statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(qualified + pattern)) or []
+        for st in statuses:
+            folder = st.getPath().getParent().toString()[len(qualified) + 1:]
+            if tables is None or folder.split("/")[0] in tables:
+                found.append((folder,))
+    return spark.createDataFrame(found, "folder string")
+
+
+def verify_manifests(inventory: DataFrame, root: str, tables: list[str] | None = None) -> DataFrame:
     """Check every partition of the inventory against its manifest under `root`.
 
     Per (table_name, period): whether a manifest exists, inventory files absent
     from it, manifest files absent from the inventory, recorded hashes that
     differ, and whether the recorded snapshot id equals the one recomputed from
-    the inventory in path order.  All files are checked.
+    the inventory in path order.  All files are checked, and manifests found
+    on storage (restricted to `tables` when given) are checked even when the
+    inventory has no file for their partition.
     """
     inv = inventory.withColumn("folder", F.regexp_replace("path", r"/[^/]*$", ""))
-    folders = inv.select("table_name", "period", "folder").distinct()
-    manifests = read_manifests(folders, root).join(folders, "folder")
+    known = inv.select("table_name", "period", "folder").distinct()
+    listed_only = manifest_folders(inventory.sparkSession, root, tables).join(known, "folder", "left_anti")
+    folders = known.select("folder").unionByName(listed_only)
+    parsed = read_manifests(folders, root)
+    manifests = parsed.join(known, "folder", "left").select(
+        F.coalesce("table_name", F.col("m.table")).alias("table_name"),
+        F.coalesce("period", F.col("m.period")).alias("period"),
+        "folder", "m",
+    )
     listed = manifests.where(F.col("m").isNotNull()).select(
         "table_name", "period", F.explode("m.files").alias("f")
     ).select("table_name", "period", F.col("f.path").alias("path"), F.col("f.sha256").alias("m_sha"))

@@ -228,3 +228,16 @@ def verify_manifests(spark: SparkSession, root: str) -> DataFrame:
     if written == 0 and inventory.limit(1).count() > 0:
         raise RuntimeError("no manifest was written")
     return M.verify_manifests(inventory, out)
+
+
+def verify_release(spark: SparkSession, release_root: str,
+                   tables: list[str] | None = None) -> DataFrame:
+    """Re-inventory a written release and check every partition's manifest against its files.
+
+    Hashes are recomputed from the bytes on storage, so a changed, missing or
+    added file shows up as a mismatch in its partition.
+    """
+    configure(spark)
+    tables = list(PUBLISHED_TABLES) if tables is None else tables
+    inventory = M.file_inventory(spark, release_root, tables, count_rows=False)
+    return M.verify_manifests(inventory, release_root, tables)
