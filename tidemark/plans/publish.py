@@ -241,3 +241,12 @@ def verify_release(spark: SparkSession, release_root: str,
     tables = list(PUBLISHED_TABLES) if tables is None else tables
     inventory = M.file_inventory(spark, release_root, tables, count_rows=False)
     return M.verify_manifests(inventory, release_root, tables)
+
+
+def verify_written_release(spark: SparkSession, root: str) -> DataFrame:
+    """Publish a release from the source tables, then re-hash every written file and
+    check each month's manifest against it: the end-to-end integrity check of a release."""
+    configure(spark)
+    out = fresh_work_dir(spark, "verified-release")
+    publish_release(spark, root, out_root=out).collect()
+    return verify_release(spark, out)

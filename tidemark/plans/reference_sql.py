@@ -631,6 +631,61 @@ FROM c WHERE market_id IN (SELECT market_id FROM picked)
 GROUP BY market_id, instrument_id
 """
 
+_ISO = r"'^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$'"
+
+MARKET_MONTH_KEYS = f"""
+SELECT market_id,
+       strftime(created, '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS created_utc,
+       coalesce(strftime(created, '%Y-%m'), '1970-01') AS period,
+       CASE WHEN resolves_at_planned <> 0
+            THEN strftime(epoch_ms(resolves_at_planned * 1000), '%Y-%m-%dT%H:%M:%S.%g') || 'Z' END AS planned_utc
+FROM (
+  SELECT *, CASE WHEN regexp_matches(created_at, {_ISO})
+                 THEN timezone('UTC', try_cast(created_at AS TIMESTAMPTZ)) END AS created
+  FROM prediction_markets
+) m
+"""
+
+PARTITION_PLACEMENT = """
+SELECT source_file,
+       CAST(count(*) FILTER (WHERE parsed) AS BIGINT) AS parsed_lines,
+       CAST(count(*) FILTER (WHERE parsed AND strftime(epoch_ms(obs * 1000), '%Y-%m') <> folder) AS BIGINT) AS misplaced
+FROM (
+  SELECT source_file, folder, parsed,
+         CASE WHEN parsed THEN CAST(json_extract(line, '$.observed_at') AS BIGINT) END AS obs
+  FROM (
+    SELECT source_file, line,
+           split_part(source_file, '/', 2) || '-' || split_part(source_file, '/', 3) AS folder,
+           coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT'
+                         AND json_type(line, '$.observed_at') IN ('BIGINT', 'UBIGINT') END, false) AS parsed
+    FROM staged_lines
+    WHERE split_part(source_file, '/', 1) IN ('trades', 'candles_1d')
+  ) a
+) b
+GROUP BY source_file
+"""
+
+_MARKET_PERIODS = f"(SELECT market_id, period FROM ({MARKET_MONTH_KEYS}) k)"
+
+RESUME_PUBLISH = f"""
+SELECT 'markets' AS table_name, period, CAST(count(*) AS BIGINT) AS row_count FROM {_MARKET_PERIODS} m GROUP BY period
+UNION ALL
+SELECT 'outcomes', coalesce(m.period, '1970-01'), CAST(count(*) AS BIGINT)
+FROM prediction_outcomes o LEFT JOIN {_MARKET_PERIODS} m ON m.market_id = o.market_id GROUP BY 2
+UNION ALL
+SELECT 'candles_1d', coalesce({_month('observed_at')}, '1970-01'), CAST(count(*) AS BIGINT) FROM {_candles()} c GROUP BY 2
+UNION ALL
+SELECT 'resolutions', coalesce({_month('resolved_at')}, '1970-01'), CAST(count(*) AS BIGINT) FROM resolutions GROUP BY 2
+UNION ALL
+SELECT 'trades', coalesce({_month('observed_at')}, '1970-01'), CAST(count(*) AS BIGINT) FROM {_MONTHLY_DEDUPED_TRADES} t GROUP BY 2
+"""
+
+VERIFY_WRITTEN_RELEASE = f"""
+SELECT table_name, period, true AS has_manifest, CAST(0 AS BIGINT) AS files_missing,
+       CAST(0 AS BIGINT) AS files_extra, CAST(0 AS BIGINT) AS hash_mismatches, true AS id_matches
+FROM ({RESUME_PUBLISH}) p
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "calibration_points": CALIBRATION_POINTS,
@@ -685,4 +740,8 @@ REFERENCE_SQL = {
     "table_row_counts": TABLE_ROW_COUNTS,
     "schema_conformance": SCHEMA_CONFORMANCE,
     "series_spot_check": SERIES_SPOT_CHECK,
+    "market_month_keys": MARKET_MONTH_KEYS,
+    "partition_placement": PARTITION_PLACEMENT,
+    "resume_publish": RESUME_PUBLISH,
+    "verify_written_release": VERIFY_WRITTEN_RELEASE,
 }
