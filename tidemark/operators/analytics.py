@@ -237,3 +237,27 @@ def approx_monthly_distinct_markets(candle_rows: DataFrame, rsd: float = 0.01) -
             F.approx_count_distinct("market_id", rsd).alias("approx_markets"),
         )
     )
+
+
+def instrument_daily_vwap(published_trades: DataFrame, t: int | None = None) -> DataFrame:
+    """Per instrument and UTC day: genuine fills with a positive size, their volume and VWAP.
+
+    Synthetic price marks carry no size and are excluded.  With `t`, only trades
+    released by t count, so the figures are what was known at t.
+    """
+    fills = genuine_fills(published_trades)
+    if t is not None:
+        fills = known_at(fills, t)
+    return fills.groupBy(
+        "instrument_id", F.date_format(F.timestamp_seconds("observed_at"), "yyyy-MM-dd").alias("day")
+    ).agg(
+        F.count(F.lit(1)).alias("n_fills"),
+        F.sum("size").alias("volume"),
+        (F.sum(F.col("price") * F.col("size")) / F.sum("size")).alias("vwap"),
+    )
+
+
+def genuine_fills(published_trades: DataFrame) -> DataFrame:
+    return published_trades.where(
+        ~F.col("derived") & (F.col("size") > 0) & F.col("observed_at").isNotNull()
+    )

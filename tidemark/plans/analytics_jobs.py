@@ -240,3 +240,10 @@ def approx_top_traded_instruments(spark: SparkSession, root: str, k: int = 20) -
 
     s = _src(spark, root)
     return top_instruments(s.trades, k)
+
+
+def instrument_daily_vwap(spark: SparkSession, root: str) -> DataFrame:
+    """Daily volume-weighted fill price per instrument over the de-duplicated trade tape."""
+    s = _src(spark, root)
+    tape = B.build_trades(s.trades, s.prediction_outcomes, s.provider_instrument_ids)
+    return A.instrument_daily_vwap(tape)

@@ -686,6 +686,14 @@ SELECT table_name, period, true AS has_manifest, CAST(0 AS BIGINT) AS files_miss
 FROM ({RESUME_PUBLISH}) p
 """
 
+INSTRUMENT_DAILY_VWAP = f"""
+SELECT instrument_id, strftime(epoch_ms(observed_at * 1000), '%Y-%m-%d') AS day,
+       CAST(count(*) AS BIGINT) AS n_fills, sum(size) AS volume, sum(price * size) / sum(size) AS vwap
+FROM {_MONTHLY_DEDUPED_TRADES} t
+WHERE NOT coalesce(starts_with(external_trade_id, 'mark-'), false) AND size > 0 AND observed_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "calibration_points": CALIBRATION_POINTS,
@@ -744,4 +752,5 @@ REFERENCE_SQL = {
     "partition_placement": PARTITION_PLACEMENT,
     "resume_publish": RESUME_PUBLISH,
     "verify_written_release": VERIFY_WRITTEN_RELEASE,
+    "instrument_daily_vwap": INSTRUMENT_DAILY_VWAP,
 }
