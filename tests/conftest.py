@@ -59,14 +59,14 @@ def duck(root: str):
     return con
 
 
-def _norm(v):
+def _norm(v, digits: int = 9):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        r = round(v, 9)
+        r = round(v, digits)
         return 0.0 if r == 0 else r
     if hasattr(v, "as_integer_ratio") and not isinstance(v, (int, bool)):
-        return _norm(float(v))
+        return _norm(float(v), digits)
     return v
 
 
@@ -78,13 +78,28 @@ def normalise(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))
+    return a == b
+
+
+def _sorted_raw(rows) -> list[tuple]:
+    """Rows as plain tuples, ordered by a coarsely rounded key so float noise cannot reorder them."""
+    plain = [tuple(float(v) if hasattr(v, "as_integer_ratio") and not isinstance(v, (int, bool)) else v
+                   for v in r) for r in rows]
+    return sorted(plain, key=lambda r: _key(tuple(_norm(v, 6) for v in r)))
+
+
 def assert_same_rows(spark_df, con, sql: str):
-    """The Spark result equals the SQL result as a multiset, columns in the same order."""
+    """The Spark result equals the SQL result as a multiset, columns in the same order;
+    floating-point values agree to a relative 1e-9."""
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
-    expected = normalise(cur.fetchall())
+    expected = _sorted_raw(cur.fetchall())
     assert spark_df.columns == names, f"columns {spark_df.columns} != {names}"
-    got = normalise(tuple(r) for r in spark_df.collect())
+    got = _sorted_raw(tuple(r) for r in spark_df.collect())
     assert len(got) == len(expected), f"{len(got)} rows != {len(expected)} expected"
-    diffs = [(g, e) for g, e in zip(got, expected) if g != e]
+    diffs = [(g, e) for g, e in zip(got, expected)
+             if len(g) != len(e) or not all(_close(a, b) for a, b in zip(g, e))]
     assert not diffs, f"{len(diffs)} rows differ, e.g. {diffs[:3]}"

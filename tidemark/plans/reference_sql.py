@@ -694,6 +694,45 @@ WHERE NOT coalesce(starts_with(external_trade_id, 'mark-'), false) AND size > 0
 GROUP BY 1, 2
 """
 
+def _json_kinds(name: str, dtype: str) -> str:
+    from tidemark.schemas import JSON_COLUMN_TYPES
+
+    if name in JSON_COLUMN_TYPES:
+        return "('OBJECT', 'ARRAY')"
+    return {"string": "('VARCHAR')", "boolean": "('BOOLEAN')"}.get(dtype, "('BIGINT', 'UBIGINT', 'DOUBLE')")
+
+
+def _staged(table: str) -> str:
+    from tidemark.schemas import PUBLISHED_SCHEMAS
+
+    checks = " AND ".join(
+        f"coalesce(json_type(line, '$.{f.name}') = 'NULL' OR json_type(line, '$.{f.name}') IN "
+        f"{_json_kinds(f.name, f.dataType.simpleString())}, true)"
+        for f in PUBLISHED_SCHEMAS[table].fields
+    )
+    key = "coalesce(json_extract_string(line, '$.external_trade_id'), json_extract_string(line, '$.trade_id'))"
+    if table == "trades":
+        kept = f"""count(DISTINCT CASE WHEN status = 'accepted' THEN coalesce({key}, '<null>') END)"""
+    else:
+        kept = "count(*) FILTER (WHERE status = 'accepted')"
+    return f"""
+SELECT source_file, '{table}' AS table_name, CAST(count(*) AS BIGINT) AS total_lines,
+       CAST(count(*) FILTER (WHERE status = 'blank') AS BIGINT) AS blank_lines,
+       CAST(count(*) FILTER (WHERE status = 'rejected') AS BIGINT) AS rejected_lines,
+       CAST({kept} AS BIGINT) AS accepted_rows
+FROM (
+  SELECT source_file, line,
+         CASE WHEN trim(line) = '' THEN 'blank'
+              WHEN json_valid(line) AND json_type(line) = 'OBJECT' AND {checks} THEN 'accepted'
+              ELSE 'rejected' END AS status
+  FROM staged_lines WHERE split_part(source_file, '/', 1) = '{table}'
+) s
+GROUP BY source_file
+"""
+
+
+CONVERT_STAGED_LINES = "\nUNION ALL\n".join(_staged(t) for t in ("trades", "candles_1d", "markets"))
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "calibration_points": CALIBRATION_POINTS,
@@ -753,4 +792,5 @@ REFERENCE_SQL = {
     "resume_publish": RESUME_PUBLISH,
     "verify_written_release": VERIFY_WRITTEN_RELEASE,
     "instrument_daily_vwap": INSTRUMENT_DAILY_VWAP,
+    "convert_staged_lines": CONVERT_STAGED_LINES,
 }
