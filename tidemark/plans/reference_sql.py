@@ -733,6 +733,104 @@ GROUP BY source_file
 
 CONVERT_STAGED_LINES = "\nUNION ALL\n".join(_staged(t) for t in ("trades", "candles_1d", "markets"))
 
+def _license_json() -> str:
+    import json
+
+    from tidemark.operators.build import DEFAULT_LICENSE
+
+    return "'" + json.dumps(DEFAULT_LICENSE, separators=(",", ":")).replace("'", "''") + "'"
+
+
+_VENUE = "'venue_a'"
+
+
+def _ids_json(ids: str, key: str) -> str:
+    """Per key, JSON object of kind -> greatest value, kinds in byte order."""
+    return f"""(
+  SELECT {key}, to_json(map(list(external_id_kind ORDER BY external_id_kind),
+                            list(v ORDER BY external_id_kind))) AS external_ids
+  FROM (SELECT {key}, external_id_kind, max(external_id_value) AS v FROM {ids} GROUP BY 1, 2) g
+  GROUP BY {key}
+)"""
+
+
+def _iso(col: str) -> str:
+    return f"(strftime(epoch_ms({col} * 1000), '%Y-%m-%dT%H:%M:%S.%g') || 'Z')"
+
+
+PUBLISH_OUTCOMES = f"""
+SELECT o.instrument_id, o.market_id, {_VENUE} AS venue, o.label, o.payoff_on_resolve, false AS derived,
+       o.sort_order, {_license_json()} AS license, coalesce(m.period, '1970-01') AS period
+FROM prediction_outcomes o LEFT JOIN {_MARKET_PERIODS} m ON m.market_id = o.market_id
+"""
+
+PUBLISH_RESOLUTIONS = f"""
+SELECT r.resolution_id, r.market_id, {_VENUE} AS venue, r.winning_outcome_instrument_id,
+       w.label AS winning_outcome_label, r.resolution_source, r.evidence_uri, r.normalizer_version,
+       r.manifest_id, r.resolved_at, r.released_at, r.received_at, r.schema_version,
+       coalesce(i.external_ids, '{{}}') AS external_ids, {_license_json()} AS license,
+       coalesce({_month('r.resolved_at')}, '1970-01') AS period
+FROM resolutions r
+LEFT JOIN prediction_outcomes w ON w.instrument_id = r.winning_outcome_instrument_id
+LEFT JOIN {_ids_json('provider_market_ids', 'market_id')} i ON i.market_id = r.market_id
+"""
+
+PUBLISH_CANDLES_1D = f"""
+SELECT c.instrument_id, c.market_id, c.label AS outcome_label, {_VENUE} AS venue, '1d' AS bar_period,
+       c.currency, CAST(NULL AS VARCHAR) AS derivation_method, c.normalizer_version, c.manifest_id,
+       c.observed_at, c.source_timestamp, c.received_at, c.released_at,
+       c.open, c.high, c.low, c.close, c.volume, false AS derived, c.schema_version,
+       coalesce(i.external_ids, '{{}}') AS external_ids, {_license_json()} AS license,
+       coalesce({_month('c.observed_at')}, '1970-01') AS period
+FROM {_candles()} c
+LEFT JOIN {_ids_json('provider_instrument_ids', 'instrument_id')} i ON i.instrument_id = c.instrument_id
+"""
+
+PUBLISH_TRADES = f"""
+SELECT t.trade_id, t.instrument_id, o.market_id, o.label AS outcome_label, {_VENUE} AS venue, t.side,
+       t.external_trade_id, t.currency,
+       CASE WHEN starts_with(t.external_trade_id, 'mark-') THEN 'price_change_marks' END AS derivation_method,
+       t.normalizer_version, t.manifest_id, t.observed_at, t.source_timestamp, t.received_at, t.released_at,
+       t.price, t.size, coalesce(starts_with(t.external_trade_id, 'mark-'), false) AS derived, t.schema_version,
+       coalesce(i.external_ids, '{{}}') AS external_ids, {_license_json()} AS license,
+       coalesce({_month('t.observed_at')}, '1970-01') AS period
+FROM {_MONTHLY_DEDUPED_TRADES} t
+LEFT JOIN prediction_outcomes o ON o.instrument_id = t.instrument_id
+LEFT JOIN {_ids_json('provider_instrument_ids', 'instrument_id')} i ON i.instrument_id = t.instrument_id
+"""
+
+PUBLISH_MARKETS = f"""
+WITH legs AS (
+  SELECT market_id,
+         to_json(list({{'instrument_id': instrument_id, 'label': label, 'payoff_on_resolve': payoff_on_resolve,
+                        'sort_order': sort_order}} ORDER BY sort_order ASC NULLS LAST, instrument_id ASC)) AS outcomes
+  FROM prediction_outcomes GROUP BY market_id
+),
+first_res AS (
+  SELECT market_id,
+         to_json({{'resolution_id': resolution_id, 'resolved_at': {_iso('resolved_at')},
+                  'released_at': {_iso('released_at')}, 'received_at': {_iso('received_at')},
+                  'winning_outcome_instrument_id': winning_outcome_instrument_id,
+                  'resolution_source': resolution_source, 'evidence_uri': evidence_uri,
+                  'schema_version': schema_version, 'normalizer_version': normalizer_version}}) AS resolution
+  FROM (SELECT *, row_number() OVER (PARTITION BY market_id ORDER BY resolved_at, resolution_id) AS rn
+        FROM resolutions) r
+  WHERE rn = 1
+)
+SELECT m.market_id, {_VENUE} AS venue, m.title, m.category, m.market_kind,
+       CASE WHEN f.market_id IS NULL THEN 'open' ELSE 'resolved' END AS status,
+       m.resolution_rule,
+       CASE WHEN m.resolves_at_planned <> 0 THEN {_iso('m.resolves_at_planned')} END AS resolves_at_planned,
+       m.created_at, m.total_volume_usd, false AS derived,
+       coalesce(i.external_ids, '{{}}') AS external_ids, coalesce(l.outcomes, '[]') AS outcomes,
+       {_license_json()} AS license, f.resolution, k.period
+FROM prediction_markets m
+JOIN {_MARKET_PERIODS} k ON k.market_id = m.market_id
+LEFT JOIN legs l ON l.market_id = m.market_id
+LEFT JOIN first_res f ON f.market_id = m.market_id
+LEFT JOIN {_ids_json('provider_market_ids', 'market_id')} i ON i.market_id = m.market_id
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "calibration_points": CALIBRATION_POINTS,
@@ -793,4 +891,9 @@ REFERENCE_SQL = {
     "verify_written_release": VERIFY_WRITTEN_RELEASE,
     "instrument_daily_vwap": INSTRUMENT_DAILY_VWAP,
     "convert_staged_lines": CONVERT_STAGED_LINES,
+    "publish_outcomes": PUBLISH_OUTCOMES,
+    "publish_resolutions": PUBLISH_RESOLUTIONS,
+    "publish_candles_1d": PUBLISH_CANDLES_1D,
+    "publish_trades": PUBLISH_TRADES,
+    "publish_markets": PUBLISH_MARKETS,
 }
