@@ -831,6 +831,38 @@ LEFT JOIN first_res f ON f.market_id = m.market_id
 LEFT JOIN {_ids_json('provider_market_ids', 'market_id')} i ON i.market_id = m.market_id
 """
 
+def _stack(check: str, sql: str, subject: list[str], measures: list[str]) -> str:
+    subj = " || '/' || ".join(f"CAST({c} AS VARCHAR)" for c in subject) if subject else "''"
+    return "\nUNION ALL\n".join(
+        f"SELECT '{check}' AS \"check\", {subj} AS subject, '{m}' AS measure, CAST({m} AS DOUBLE) AS value "
+        f"FROM ({sql}) q"
+        for m in measures
+    )
+
+
+_GAP_COUNTS = f"""
+SELECT t.table_name, count(g.month) AS missing_months
+FROM (VALUES ('price_bars'), ('resolutions'), ('trades')) t(table_name)
+LEFT JOIN ({MONTH_GAPS}) g ON g.table_name = t.table_name
+GROUP BY t.table_name
+"""
+
+AUDIT_REPORT = "\nUNION ALL\n".join([
+    _stack("bar_census", BAR_CENSUS, ["label"], ["cnt"]),
+    _stack("trades_cutoff_split", TRADES_CUTOFF_SPLIT, [], ["after_cutoff", "at_or_before", "total"]),
+    _stack("ohlc_violations", OHLC_VIOLATIONS, [], [
+        "high_lt_low", "high_lt_open", "high_lt_close", "low_gt_open", "low_gt_close", "negative_volume",
+        "open_out", "high_out", "low_out", "close_out", "min_price", "max_price"]),
+    _stack("timestamp_violations", TIMESTAMP_VIOLATIONS, ["table_name"],
+           ["rows", "released_before_event", "null_timestamps"]),
+    _stack("duplicate_key_stats", DUPLICATE_KEY_STATS, ["table_name", "key_name"], [
+        "rows", "null_key_rows", "distinct_keys", "surplus_rows", "duplicated_keys", "largest_cluster"]),
+    _stack("orphan_keys", ORPHAN_KEYS, ["fk_name"], ["orphan_rows", "total_rows"]),
+    _stack("month_gaps", _GAP_COUNTS, ["table_name"], ["missing_months"]),
+    _stack("derived_label_audit", DERIVED_LABEL_AUDIT, [], [
+        "derived_rows", "genuine_rows", "derived_without_method", "genuine_with_method"]),
+])
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "calibration_points": CALIBRATION_POINTS,
@@ -896,4 +928,5 @@ REFERENCE_SQL = {
     "publish_candles_1d": PUBLISH_CANDLES_1D,
     "publish_trades": PUBLISH_TRADES,
     "publish_markets": PUBLISH_MARKETS,
+    "audit_report": AUDIT_REPORT,
 }
