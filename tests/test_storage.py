@@ -162,3 +162,12 @@ def test_verify_release_detects_a_changed_file(spark, roots):
     checked = P.verify_release(spark, out, tables=["trades"]).collect()
     bad = [r for r in checked if r.hash_mismatches or not r.id_matches]
     assert len(bad) == 1
+
+
+def test_period_range_prunes_month_folders(spark):
+    out = fresh()
+    sinks.write_monthly(candles(spark), out, "candles_1d")
+    df = sinks.read_written(spark, out, "candles_1d", "2026-02", "2026-03")
+    assert {r.period for r in df.select("period").distinct().collect()} == {"2026-02", "2026-03"}
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [" in plan and "year" in plan.split("PartitionFilters: [")[1].split("]")[0]

@@ -89,14 +89,25 @@ def _record_completion(spark: SparkSession, root: str, table: str, counts: DataF
     ).coalesce(1).write.mode("append").parquet(completed_dir(root))
 
 
-def read_written(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read a table written by `write_monthly`, with its period column."""
+def read_written(spark: SparkSession, root: str, table: str, first_period: str | None = None,
+                 last_period: str | None = None) -> DataFrame:
+    """Read a table written by `write_monthly`, with its period column.
+
+    A period range ('YYYY-MM', inclusive) becomes a filter on the year and
+    month folders, so only those months' files are listed and read; Spark does
+    not derive such folder filters from predicates on the epoch columns.
+    """
     schema = StructType(
         PUBLISHED_SCHEMAS[table].fields
         + [StructField("year", StringType()), StructField("month", StringType())]
     )
     df = spark.read.schema(schema).option("basePath", table_dir(root, table)).parquet(table_dir(root, table))
-    return df.withColumn("period", F.concat_ws("-", "year", "month")).drop("year", "month")
+    period = F.concat_ws("-", "year", "month")
+    if first_period is not None:
+        df = df.where(period >= first_period)
+    if last_period is not None:
+        df = df.where(period <= last_period)
+    return df.withColumn("period", period).drop("year", "month")
 
 
 def _skip_completed(rows: DataFrame, root: str, table: str, done: list[str] | None) -> DataFrame:
