@@ -23,6 +23,21 @@ from tidemark.session import configure, fresh_work_dir
 from tidemark.sources.tables import read_source
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) unless a provider is configured.
+
+    De-duplication state holds one entry per (month, key), which grows with the
+    tape; the default in-memory provider would hold it all on executor heaps.
+    """
+    current = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def stream_source(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
                   pattern: str | None = None) -> DataFrame:
     """A streaming read of a table's Parquet files in `folder`, with its declared schema."""
@@ -42,6 +57,7 @@ def run_changes(stream: DataFrame, out: str, name: str) -> str:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").parquet(f"{changes}/batch={batch_id:012d}"))
 
+    use_disk_state(stream.sparkSession)
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(write_batch)
@@ -197,6 +213,7 @@ def stream_watermarked_marks(spark: SparkSession, root: str, out: str | None = N
     configure(spark)
     out = out or fresh_work_dir(spark, "stream-marks")
     trades = stream_source(spark, root, "trades", files_per_batch, pattern)
+    use_disk_state(spark)
     query = (
         daily_mark_summaries(trades, watermark).writeStream.outputMode("append")
         .format("parquet").option("path", f"{out}/marks")
