@@ -11,7 +11,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tidemark.schemas import SOURCE_TABLES  # noqa: E402
 
 
 def data_root() -> str:
@@ -50,6 +49,8 @@ def roots():
 def duck(root: str):
     import duckdb
 
+    from tidemark.schemas import SOURCE_TABLES
+
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in SOURCE_TABLES:

@@ -102,8 +102,7 @@ def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
     """Publish a release, then check each written table's file schema and JSON text."""
     configure(spark)
     out = fresh_work_dir(spark, "conformance")
-    for table in PUBLISHED_TABLES:
-        P.publish_table(spark, root, out, table)
+    P.publish_tables(spark, root, out)
     rows = []
     for table in PUBLISHED_TABLES:
         # The files' own schema, without partition discovery.

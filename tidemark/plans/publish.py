@@ -8,6 +8,8 @@ before the write, and all calendar work is UTC.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +98,27 @@ def publish_table(spark: SparkSession, source_root: str, out_root: str, table: s
                                secret_fragment=fragment)
 
 
+def publish_tables(spark: SparkSession, root: str, out_root: str, done: list[tuple[str, str]] | None = None,
+                   venue: str = B.DEFAULT_VENUE, license: dict | None = None,
+                   secret_fragment: str | None = None,
+                   tables: list[str] | None = None) -> dict[str, DataFrame]:
+    """Publish several tables at once; returns each table's (period, row_count) written.
+
+    The tables are independent, so their jobs are submitted concurrently from
+    driver threads and share the cluster; any table's failure is raised.
+    """
+    tables = list(PUBLISHED_TABLES) if tables is None else tables
+
+    def one(table: str) -> DataFrame:
+        skip = [p for t, p in (done or []) if t == table]
+        return publish_table(spark, root, out_root, table, done=skip, venue=venue, license=license,
+                             secret_fragment=secret_fragment)
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {t: pool.submit(one, t) for t in tables}
+        return {t: f.result() for t, f in futures.items()}
+
+
 def _publish_and_read(spark: SparkSession, root: str, table: str) -> DataFrame:
     out = fresh_work_dir(spark, f"publish-{table}")
     publish_table(spark, root, out, table)
@@ -148,10 +171,7 @@ def publish_release(spark: SparkSession, root: str, out_root: str | None = None,
     """
     configure(spark)
     out_root = out_root or fresh_work_dir(spark, "release")
-    for table in PUBLISHED_TABLES:
-        skip = [p for t, p in (done or []) if t == table]
-        publish_table(spark, root, out_root, table, done=skip, venue=venue, license=license,
-                      secret_fragment=secret_fragment)
+    publish_tables(spark, root, out_root, done, venue, license, secret_fragment)
     manifests = seal_release(spark, out_root, venue=venue, license=license)
     return manifests.select("table_name", "period", "total_row_count",
                             F.col("file_count").cast("bigint").alias("file_count"), "snapshot_id")
@@ -167,11 +187,8 @@ def resume_publish(spark: SparkSession, root: str, done: list[tuple[str, str]] |
     """
     configure(spark)
     out_root = out_root or fresh_work_dir(spark, "resume")
-    parts = []
-    for table in PUBLISHED_TABLES:
-        skip = [p for t, p in (done or []) if t == table]
-        written = publish_table(spark, root, out_root, table, done=skip)
-        parts.append(written.select(F.lit(table).alias("table_name"), "period", "row_count"))
+    written = publish_tables(spark, root, out_root, done)
+    parts = [w.select(F.lit(t).alias("table_name"), "period", "row_count") for t, w in written.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -205,8 +222,7 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Publish a release and inventory its Parquet files."""
     configure(spark)
     out = fresh_work_dir(spark, "inventory")
-    for table in PUBLISHED_TABLES:
-        publish_table(spark, root, out, table)
+    publish_tables(spark, root, out)
     return M.file_inventory(spark, out, list(PUBLISHED_TABLES))
 
 

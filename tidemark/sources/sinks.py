@@ -76,17 +76,18 @@ def completed_periods(spark: SparkSession, root: str, table: str) -> DataFrame:
     """(period, row_count) of every completed month of a table, empty if none."""
     schema = "table_name string, period string, row_count bigint, committed_at string"
     try:
-        done = spark.read.schema(schema).parquet(completed_dir(root))
+        done = spark.read.schema(schema).parquet(f"{completed_dir(root)}/{table}")
     except AnalysisException:
         return spark.createDataFrame([], schema).select("period", "row_count")
-    return done.where(F.col("table_name") == table).select("period", "row_count")
+    return done.select("period", "row_count")
 
 
 def _record_completion(spark: SparkSession, root: str, table: str, counts: DataFrame) -> None:
+    """Append completion records; each table has its own folder, so tables can commit concurrently."""
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
     counts.select(
         F.lit(table).alias("table_name"), "period", "row_count", F.lit(now).alias("committed_at")
-    ).coalesce(1).write.mode("append").parquet(completed_dir(root))
+    ).coalesce(1).write.mode("append").parquet(f"{completed_dir(root)}/{table}")
 
 
 def read_written(spark: SparkSession, root: str, table: str, first_period: str | None = None,
