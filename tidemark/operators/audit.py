@@ -126,7 +126,7 @@ def duplicate_key_stats(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all([duplicate_keys(tables[t], t, k, cols) for t, k, cols in specs])
 
 
-def _orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, name: str) -> DataFrame:
+def orphan_count(child: DataFrame, fk: str, parent: DataFrame, pk: str, name: str) -> DataFrame:
     keys = parent.select(F.col(pk).alias("_pk")).distinct().withColumn("_found", F.lit(True))
     joined = child.select(F.col(fk).alias("_pk")).join(keys, "_pk", "left")
     return joined.agg(
@@ -140,11 +140,11 @@ def orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
     bars, legs = tables["price_bars"], tables["prediction_outcomes"]
     mk, res, tr = tables["prediction_markets"], tables["resolutions"], tables["trades"]
     return union_all([
-        _orphans(daily_bars(bars), "instrument_id", legs, "instrument_id", "bar_to_outcome"),
-        _orphans(legs, "market_id", mk, "market_id", "outcome_to_market"),
-        _orphans(res, "market_id", mk, "market_id", "resolution_to_market"),
-        _orphans(res, "winning_outcome_instrument_id", legs, "instrument_id", "winner_to_outcome"),
-        _orphans(tr, "instrument_id", legs, "instrument_id", "trade_to_outcome"),
+        orphan_count(daily_bars(bars), "instrument_id", legs, "instrument_id", "bar_to_outcome"),
+        orphan_count(legs, "market_id", mk, "market_id", "outcome_to_market"),
+        orphan_count(res, "market_id", mk, "market_id", "resolution_to_market"),
+        orphan_count(res, "winning_outcome_instrument_id", legs, "instrument_id", "winner_to_outcome"),
+        orphan_count(tr, "instrument_id", legs, "instrument_id", "trade_to_outcome"),
     ])
 
 
@@ -268,3 +268,69 @@ def stack_numeric(df: DataFrame, check: str, subject_cols: list[str]) -> DataFra
     return df.select(F.lit(check).alias("check"), subject.alias("subject"), F.explode(cells).alias("c")).select(
         "check", "subject", "c.measure", "c.value"
     )
+
+
+# ------------------------------------------------------------------ single-pass profiles
+def _with_leg_flag(df: DataFrame, outcomes: DataFrame) -> DataFrame:
+    legs = outcomes.select("instrument_id").distinct().withColumn("_leg", F.lit(True))
+    return df.join(legs, "instrument_id", "left")
+
+
+def time_checks(table: str) -> list[Column]:
+    ev = F.col(EVENT_COLUMN[table])
+    any_null = F.lit(False)
+    for c in TIME_COLUMNS[table]:
+        any_null = any_null | F.col(c).isNull()
+    return [
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("released_at") < ev).alias("released_before_event"),
+        F.count_if(any_null).alias("null_timestamps"),
+    ]
+
+
+def price_bar_profile(price_bars: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One pass over the bars: census, OHLC, time and orphan counts, and the months present.
+
+    The month set has one entry per calendar month, so it stays small.
+    """
+    daily = F.col("bar_period") == "1 day"
+    o, h, lo, c, v = (F.col(x) for x in ("open", "high", "low", "close", "volume"))
+
+    def out(x: Column) -> Column:
+        return F.count_if(daily & ((x < 0) | (x > 1)))
+
+    return _with_leg_flag(price_bars, outcomes).agg(
+        F.count_if(daily).alias("all_daily_bars"),
+        F.count_if(daily & F.col("_leg").isNotNull()).alias("with_outcome"),
+        F.count_if(daily & (h < lo)).alias("high_lt_low"),
+        F.count_if(daily & (h < o)).alias("high_lt_open"),
+        F.count_if(daily & (h < c)).alias("high_lt_close"),
+        F.count_if(daily & (lo > o)).alias("low_gt_open"),
+        F.count_if(daily & (lo > c)).alias("low_gt_close"),
+        F.count_if(daily & (v < 0)).alias("negative_volume"),
+        out(o).alias("open_out"), out(h).alias("high_out"), out(lo).alias("low_out"), out(c).alias("close_out"),
+        F.min(F.when(daily, F.least(o, h, lo, c))).alias("min_price"),
+        F.max(F.when(daily, F.greatest(o, h, lo, c))).alias("max_price"),
+        *time_checks("price_bars"),
+        F.collect_set(F.when(daily, F.trunc(F.to_date(F.timestamp_seconds("observed_at")), "month")))
+        .alias("months"),
+    )
+
+
+def trade_profile(trades: DataFrame, outcomes: DataFrame, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
+    """One pass over the tape: time, cutoff and orphan counts, and the months present."""
+    t = F.col("observed_at")
+    return _with_leg_flag(trades, outcomes).agg(
+        *time_checks("trades"),
+        F.count_if(t > cutoff).alias("after_cutoff"),
+        F.count_if(t <= cutoff).alias("at_or_before"),
+        F.count_if(F.col("_leg").isNull()).alias("orphan_rows"),
+        F.collect_set(F.trunc(F.to_date(F.timestamp_seconds("observed_at")), "month")).alias("months"),
+    )
+
+
+def missing_month_count(months: Column) -> Column:
+    """Calendar months strictly inside the span of a month set that the set lacks."""
+    lo, hi = F.array_min(months), F.array_max(months)
+    span = F.when(lo.isNotNull(), F.sequence(lo, hi, F.expr("interval 1 month")))
+    return F.coalesce(F.size(F.array_except(span, months)), F.lit(0))

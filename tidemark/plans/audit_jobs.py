@@ -160,23 +160,62 @@ def series_spot_check(spark: SparkSession, root: str, offset: int = 100, k: int
 
 
 def audit_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every audit check as (check, subject, measure, value), written as a table."""
+    """Every audit check as (check, subject, measure, value), written as a table.
+
+    The price bars and the trade tape are each profiled in one pass that
+    yields all of their count checks; key duplication needs its own grouped
+    passes, and the small tables are checked directly.
+    """
     s = _src(spark, root)
     t = _tables(s, FACT_TABLES)
-    gaps = Q.month_gaps(t)
-    gap_counts = (
-        spark.createDataFrame([(n,) for n in ("price_bars", "resolutions", "trades")], "table_name string")
-        .join(gaps.groupBy("table_name").agg(F.count(F.lit(1)).alias("missing_months")), "table_name", "left")
-        .select("table_name", F.coalesce("missing_months", F.lit(0)).alias("missing_months"))
+    bars = Q.price_bar_profile(s.price_bars, s.prediction_outcomes)
+    tape = Q.trade_profile(s.trades, s.prediction_outcomes)
+    res = s.resolutions
+    res_time = res.agg(*Q.time_checks("resolutions"),
+                       F.collect_set(F.trunc(F.to_date(F.timestamp_seconds("resolved_at")), "month")).alias("months"))
+
+    def row(check, subject, measure, value):
+        return F.struct(F.lit(check).alias("check"), F.lit(subject).alias("subject"),
+                        F.lit(measure).alias("measure"), F.col(value).cast("double").alias("value"))
+
+    def stacked(df, cells):
+        return df.select(F.explode(F.array(*cells)).alias("r")).select("r.*")
+
+    ohlc = ["high_lt_low", "high_lt_open", "high_lt_close", "low_gt_open", "low_gt_close", "negative_volume",
+            "open_out", "high_out", "low_out", "close_out", "min_price", "max_price"]
+    bar_rows = stacked(
+        bars.withColumn("without_outcome", F.col("all_daily_bars") - F.col("with_outcome"))
+        .withColumn("gaps", Q.missing_month_count(F.col("months"))),
+        [row("bar_census", n, "cnt", n) for n in ("all_daily_bars", "with_outcome", "without_outcome")]
+        + [row("ohlc_violations", "", m, m) for m in ohlc]
+        + [row("timestamp_violations", "price_bars", m, m) for m in ("rows", "released_before_event", "null_timestamps")]
+        + [row("orphan_keys", "bar_to_outcome", "orphan_rows", "without_outcome"),
+           row("orphan_keys", "bar_to_outcome", "total_rows", "all_daily_bars"),
+           row("month_gaps", "price_bars", "missing_months", "gaps")],
+    )
+    trade_rows = stacked(
+        tape.withColumn("gaps", Q.missing_month_count(F.col("months"))),
+        [row("trades_cutoff_split", "", m, c) for m, c in
+         (("after_cutoff", "after_cutoff"), ("at_or_before", "at_or_before"), ("total", "rows"))]
+        + [row("timestamp_violations", "trades", m, m) for m in ("rows", "released_before_event", "null_timestamps")]
+        + [row("orphan_keys", "trade_to_outcome", "orphan_rows", "orphan_rows"),
+           row("orphan_keys", "trade_to_outcome", "total_rows", "rows"),
+           row("month_gaps", "trades", "missing_months", "gaps")],
+    )
+    res_rows = stacked(
+        res_time.withColumn("gaps", Q.missing_month_count(F.col("months"))),
+        [row("timestamp_violations", "resolutions", m, m) for m in ("rows", "released_before_event", "null_timestamps")]
+        + [row("month_gaps", "resolutions", "missing_months", "gaps")],
     )
+    small_orphans = Q.union_all([
+        Q.orphan_count(s.prediction_outcomes, "market_id", s.prediction_markets, "market_id", "outcome_to_market"),
+        Q.orphan_count(res, "market_id", s.prediction_markets, "market_id", "resolution_to_market"),
+        Q.orphan_count(res, "winning_outcome_instrument_id", s.prediction_outcomes, "instrument_id", "winner_to_outcome"),
+    ])
     parts = [
-        Q.stack_numeric(B.bar_census(s.price_bars, s.prediction_outcomes), "bar_census", ["label"]),
-        Q.stack_numeric(Q.trades_cutoff_split(s.trades), "trades_cutoff_split", []),
-        Q.stack_numeric(Q.ohlc_violations(s.price_bars), "ohlc_violations", []),
-        Q.stack_numeric(Q.timestamp_violations(t), "timestamp_violations", ["table_name"]),
+        bar_rows, trade_rows, res_rows,
+        Q.stack_numeric(small_orphans, "orphan_keys", ["fk_name"]),
         Q.stack_numeric(Q.duplicate_key_stats(t), "duplicate_key_stats", ["table_name", "key_name"]),
-        Q.stack_numeric(Q.orphan_keys(t), "orphan_keys", ["fk_name"]),
-        Q.stack_numeric(gap_counts, "month_gaps", ["table_name"]),
         Q.stack_numeric(Q.derived_label_audit(P.build_table(s, "trades")), "derived_label_audit", []),
     ]
     report = Q.union_all(parts)
