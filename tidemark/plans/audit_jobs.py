@@ -27,39 +27,48 @@ def _tables(s: Sources, names: list[str]) -> dict[str, DataFrame]:
 
 
 def trades_cutoff_split(spark: SparkSession, root: str, cutoff: int = Q.DEFAULT_CUTOFF) -> DataFrame:
+    """Trades after and at or before the snapshot cutoff, to explain count differences."""
     return Q.trades_cutoff_split(_src(spark, root).trades, cutoff)
 
 
 def ohlc_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of impossible daily bars and the overall price range."""
     return Q.ohlc_violations(_src(spark, root).price_bars)
 
 
 def timestamp_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Facts released before their event time, and facts missing a time, per table."""
     return Q.timestamp_violations(_tables(_src(spark, root), ["price_bars", "trades", "resolutions"]))
 
 
 def duplicate_key_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Duplication under each table's natural key: surplus rows, duplicated keys, largest cluster."""
     return Q.duplicate_key_stats(_tables(_src(spark, root), FACT_TABLES))
 
 
 def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose foreign key points to nothing, for the five links between the tables."""
     return Q.orphan_keys(_tables(_src(spark, root), FACT_TABLES))
 
 
 def month_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Months with no rows between each fact table's first and last month."""
     return Q.month_gaps(_tables(_src(spark, root), ["price_bars", "resolutions", "trades"]))
 
 
 def partition_placement(spark: SparkSession, root: str) -> DataFrame:
+    """Staged trade and candle lines filed under a month folder other than their own UTC month."""
     return Q.partition_placement(_src(spark, root).staged_lines)
 
 
 def derived_label_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Synthetic versus genuine rows of the published trade tape, and mislabelled ones."""
     s = _src(spark, root)
     return Q.derived_label_audit(P.build_table(s, "trades"))
 
 
 def secret_scan(spark: SparkSession, root: str, patterns: list[str] | None = None) -> DataFrame:
+    """Rows per table, text column and credential pattern containing that pattern; counts only."""
     s = _src(spark, root)
     names = ["prediction_markets", "prediction_outcomes", "resolutions", "trades", "staged_lines"]
     return Q.secret_scan(_tables(s, names), patterns)

@@ -126,22 +126,27 @@ def _publish_and_read(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def publish_markets(spark: SparkSession, root: str) -> DataFrame:
+    """Write the published markets table (embedded ids, legs, earliest resolution) by creation month and read it back."""
     return _publish_and_read(spark, root, "markets")
 
 
 def publish_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Write the published legs, each under its market's creation month, and read them back."""
     return _publish_and_read(spark, root, "outcomes")
 
 
 def publish_candles_1d(spark: SparkSession, root: str) -> DataFrame:
+    """Write the published daily candles by bar month and read them back."""
     return _publish_and_read(spark, root, "candles_1d")
 
 
 def publish_resolutions(spark: SparkSession, root: str) -> DataFrame:
+    """Write the published settlement events by resolution month and read them back."""
     return _publish_and_read(spark, root, "resolutions")
 
 
 def publish_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Write the de-duplicated, labelled trade tape by trade month and read it back."""
     return _publish_and_read(spark, root, "trades")
 
 
