@@ -67,9 +67,37 @@ def test_rows_released_after_t_never_change_the_answer(spark, roots):
 
 
 def test_backtest_as_of_ignores_later_releases(spark, roots):
+    from tidemark.operators import backtest as BT
+
     root = roots["sf0.01"]
-    a = J.momentum_backtest_as_of(spark, root).collect()
-    assert normalise(a) == normalise(J.momentum_backtest_as_of(spark, root).collect())
+    t = 1767225600
+    bars = read_source(spark, root, "price_bars")
+    res = read_source(spark, root, "resolutions")
+    legs = read_source(spark, root, "prediction_outcomes")
+    mk = read_source(spark, root, "prediction_markets")
+
+    def as_of(b, r):
+        u = BT.backtest_universe(A.known_at(b, t), legs, mk, A.known_at(r, t))
+        return normalise(BT.backtest_metrics(u).collect())
+
+    base = as_of(bars, res)
+    assert base
+    late_bars = bars.where(F.col("released_at") <= t).withColumn("released_at", F.lit(t + 1)) \
+        .withColumn("close", F.lit(0.999)).withColumn("open", F.lit(0.001))
+    late_res = res.withColumn("released_at", F.lit(t + 1)).withColumn("resolution_id", F.concat(F.lit("late-"), "resolution_id"))
+    assert as_of(bars.unionByName(late_bars), res.unionByName(late_res)) == base
+
+
+def test_hot_key_is_combined_map_side(spark):
+    # One stuck external key repeated thousands of times across many partitions.
+    rows = [trade(f"t{i:05d}", "i", T0 + 60, T0 + 1000 - (i % 997), "mark-stuck") for i in range(6000)]
+    rows += [trade(f"u{i}", "i", T0 + 60, T0, f"fill-{i}") for i in range(50)]
+    df = table(spark, "trades", rows).repartition(16)
+    out = B.dedupe_trades(df)
+    got = {r.dedupe_key: (r.trade_id, r.copies) for r in out.collect()}
+    assert got["mark-stuck"] == ("t00996", 6000) and len(got) == 51
+    plan = plan_text(out)
+    assert "partial_min" in plan and "Window" not in plan
 
 
 def test_results_ignore_row_order_and_partition_count(spark, roots):
