@@ -112,18 +112,66 @@ def duplicate_keys(df: DataFrame, table: str, key_name: str, key_cols: list[Colu
     )
 
 
+def duplicate_keys_multi(df: DataFrame, table: str, keys: list[tuple[str, list[Column]]]) -> DataFrame:
+    """Duplication statistics for several keys of one table from a single scan.
+
+    The keys are grouping sets of one aggregation; ``grouping_id`` tells which
+    key a group belongs to, so a NULL inside a key column stays a real NULL.
+    """
+    if len(keys) == 1:
+        name, cols = keys[0]
+        return duplicate_keys(df, table, name, cols)
+    names = [[f"_k{i}_{j}" for j in range(len(cols))] for i, (_, cols) in enumerate(keys)]
+    projected = df.select(*[c.alias(n) for (_, cols), ns in zip(keys, names) for c, n in zip(cols, ns)])
+    every = [n for ns in names for n in ns]
+    sets = [[F.col(n) for n in ns] for ns in names]
+    groups = projected.groupingSets(sets, *every).agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")
+    )
+    width = len(every)
+    key_name = None
+    null_key = None
+    for (name, _), ns in zip(keys, names):
+        gid = sum(1 << (width - 1 - i) for i, c in enumerate(every) if c not in ns)
+        is_null = F.lit(False)
+        for n in ns:
+            is_null = is_null | F.col(n).isNull()
+        hit = F.col("gid") == gid
+        key_name = F.when(hit, F.lit(name)) if key_name is None else key_name.when(hit, F.lit(name))
+        null_key = F.when(hit, is_null) if null_key is None else null_key.when(hit, is_null)
+    # One aggregation over all grouping sets: a filter per key would be pushed
+    # below the grouping and re-read the table once per key.
+    out = groups.withColumn("_null", null_key).groupBy("gid").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("_null"), F.col("n")).otherwise(0)).alias("null_key_rows"),
+        F.count_if(~F.col("_null")).alias("distinct_keys"),
+        F.count_if(~F.col("_null") & (F.col("n") > 1)).alias("duplicated_keys"),
+        F.max(F.when(~F.col("_null"), F.col("n"))).alias("largest_cluster"),
+    ).withColumn("table_name", F.lit(table)).withColumn("key_name", key_name)
+    return out.select(
+        "table_name", "key_name",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("null_key_rows", F.lit(0)).cast("bigint").alias("null_key_rows"),
+        F.col("distinct_keys").cast("bigint").alias("distinct_keys"),
+        (F.coalesce("rows", F.lit(0)) - F.coalesce("null_key_rows", F.lit(0)) - F.col("distinct_keys"))
+        .cast("bigint").alias("surplus_rows"),
+        F.col("duplicated_keys").cast("bigint").alias("duplicated_keys"),
+        F.coalesce("largest_cluster", F.lit(0)).cast("bigint").alias("largest_cluster"),
+    )
+
+
 def duplicate_key_stats(tables: dict[str, DataFrame]) -> DataFrame:
+    """Duplication under each table's natural keys; each table is scanned once for all its keys."""
     col = F.col
-    specs = [
-        ("trades", "external_key", [F.coalesce(col("external_trade_id"), col("trade_id"))]),
-        ("price_bars", "bar_key", [col("instrument_id"), col("observed_at"), col("bar_period")]),
-        ("price_bars", "price_bar_id", [col("price_bar_id")]),
-        ("resolutions", "resolution_id", [col("resolution_id")]),
-        ("resolutions", "market_id", [col("market_id")]),
-        ("prediction_markets", "market_id", [col("market_id")]),
-        ("prediction_outcomes", "instrument_id", [col("instrument_id")]),
-    ]
-    return union_all([duplicate_keys(tables[t], t, k, cols) for t, k, cols in specs])
+    specs = {
+        "trades": [("external_key", [F.coalesce(col("external_trade_id"), col("trade_id"))])],
+        "price_bars": [("bar_key", [col("instrument_id"), col("observed_at"), col("bar_period")]),
+                       ("price_bar_id", [col("price_bar_id")])],
+        "resolutions": [("resolution_id", [col("resolution_id")]), ("market_id", [col("market_id")])],
+        "prediction_markets": [("market_id", [col("market_id")])],
+        "prediction_outcomes": [("instrument_id", [col("instrument_id")])],
+    }
+    return union_all([duplicate_keys_multi(tables[t], t, keys) for t, keys in specs.items()])
 
 
 def orphan_count(child: DataFrame, fk: str, parent: DataFrame, pk: str, name: str) -> DataFrame:
