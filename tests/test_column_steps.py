@@ -79,3 +79,23 @@ def test_jsonl_staging_round_trip(spark):
                                for k, v in zip(cols, r)) for r in rows)
 
     assert canon(back) == canon(orig)
+
+
+def test_line_numbers_survive_split_files(spark):
+    from tidemark.sources.tables import number_lines
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sizes = {"a.jsonl": 3000, "b.jsonl": 7, "c.jsonl": 1}
+    for name, n in sizes.items():
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write("".join(f'{{"n": {i}}}\n' for i in range(1, n + 1)))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        text = spark.read.text(folder)
+        assert text.rdd.getNumPartitions() > 3
+        rows = number_lines(text).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(rows) == sum(sizes.values())
+    assert all(r.line == f'{{"n": {r.line_no}}}' for r in rows)

@@ -99,6 +99,35 @@ def scan_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     )
 
 
+def number_lines(text: DataFrame) -> DataFrame:
+    """Add 1-based ``line_no`` within each file to a ``spark.read.text`` result.
+
+    Rows of one file split are read in order and sit together in one task, so
+    a row's line number is the number of lines in the file's earlier splits
+    (ordered by byte offset) plus its position within its own split.  Only the
+    per-split counts, one row per split, are combined; no task sees a whole file.
+    """
+    rows = text.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
+    splits = rows.groupBy("file_path", "block_start").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    from pyspark.sql import Window
+
+    before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = rows.join(splits, ["file_path", "block_start"], "inner")
+    return numbered.select(
+        "file_path",
+        (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "line",
+    )
+
+
 def read_jsonl(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read newline-delimited JSON files of a published table as typed rows.
 
@@ -107,18 +136,10 @@ def read_jsonl(spark: SparkSession, path: str, table: str) -> DataFrame:
     with the table's declared schema.  Returns the classified lines with
     ``source_file`` and 1-based ``line_no`` within each file.
     """
-    from pyspark.sql import Window
-
     from tidemark.plans.convert import classify_lines
 
-    text = (
-        spark.read.text(path)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"),
-                F.monotonically_increasing_id().alias("_pos"))
-    )
-    numbered = text.select(
+    numbered = number_lines(spark.read.text(path)).select(
         F.concat_ws("/", F.lit(table), F.regexp_extract("file_path", r"[^/]+$", 0)).alias("source_file"),
-        F.row_number().over(Window.partitionBy("file_path").orderBy("_pos")).cast("bigint").alias("line_no"),
-        "line",
+        "line_no", "line",
     )
     return classify_lines(numbered, table)
