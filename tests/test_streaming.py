@@ -68,3 +68,23 @@ def test_watermarked_marks_are_final_daily_summaries(spark, roots):
     for k in set(expected) - set(emitted):
         day = dt.date.fromisoformat(k[1])
         assert (day - dt.date(1970, 1, 1)).days >= last_day - 1
+
+
+def test_marks_arriving_after_the_watermark_are_dropped(spark):
+    import time
+
+    from builders import T0, table, trade
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = 86400
+    early = [trade(f"a{i}", "i1", T0 + 10 * day + i, T0 + 10 * day + i, f"mark-a{i}") for i in range(3)]
+    later = [trade(f"c{i}", "i1", T0 + 12 * day + i, T0 + 12 * day, f"mark-c{i}") for i in range(2)]
+    # Made-up marks for a day long past, arriving in the last file.
+    late = [trade(f"b{i}", "i1", T0 + 2 * day + i, T0 + 13 * day, f"mark-b{i}") for i in range(2)]
+    for n, rows in enumerate([early, later, late]):
+        table(spark, "trades", rows).coalesce(1).write.parquet(f"{folder}/batch{n}")
+        time.sleep(1.1)  # files are taken in modification-time order
+    got = {r.day: r.n_marks for r in S.stream_watermarked_marks(spark, f"{folder}/*", files_per_batch=1,
+                                                                   pattern="*.parquet").collect()}
+    assert got.get("2026-01-11") == 3
+    assert "2026-01-03" not in got

@@ -183,7 +183,9 @@ def daily_mark_summaries(trades: DataFrame, watermark: str = "1 day",
 
     Marks whose event time is older than the watermark when they arrive are
     dropped; a day is emitted once the watermark passes its end, so emitted
-    rows are final.
+    rows are final.  As in any Spark stateful operator, lateness is judged
+    against the watermark of the previous micro-batch, so a mark arriving in
+    the batch right after the watermark passed it can still be counted.
     """
     marks = trades.where(F.col("external_trade_id").startswith(prefix)).withColumn(
         "event_time", F.timestamp_seconds("observed_at")
