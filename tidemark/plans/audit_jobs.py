@@ -128,8 +128,15 @@ def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
     return Q.union_all(rows)
 
 
-def series_spot_check(spark: SparkSession, root: str, offset: int = 100, k: int = 5) -> DataFrame:
-    """Compare published candle series with the source for markets ranked offset+1..offset+k."""
+def series_spot_check(spark: SparkSession, root: str, offset: int = 100, k: int = 5,
+                      release_root: str | None = None) -> DataFrame:
+    """Compare published candle series with the source for markets ranked offset+1..offset+k.
+
+    With `release_root`, the published candles are read from that release.
+    Without it, the candles of the sampled markets alone are published to a
+    fresh folder through the regular writer and read back, so the check costs
+    in proportion to the sample.
+    """
     s = _src(spark, root)
     source = B.candles(s.price_bars, s.prediction_outcomes)
     picked = (
@@ -137,9 +144,17 @@ def series_spot_check(spark: SparkSession, root: str, offset: int = 100, k: int
         .orderBy(F.col("n").desc(), F.col("market_id").asc())
         .offset(offset).limit(k).select("market_id")
     )
-    out = fresh_work_dir(spark, "spot-check")
-    P.publish_table(spark, root, out, "candles_1d")
-    published = sinks.read_written(spark, out, "candles_1d")
+    if release_root is None:
+        # At most k market ids: small by construction.
+        sample = F.broadcast(picked)
+        release_root = fresh_work_dir(spark, "spot-check")
+        rows = P.build_table(s, "candles_1d").join(sample, "market_id", "left_semi")
+        if not sinks.write_monthly(rows, release_root, "candles_1d").take(1):
+            release_root = None
+    if release_root is None:
+        published = spark.createDataFrame([], PUBLISHED_SCHEMAS["candles_1d"])
+    else:
+        published = sinks.read_written(spark, release_root, "candles_1d")
 
     def figures(df: DataFrame, prefix: str) -> DataFrame:
         return df.join(picked, "market_id", "left_semi").groupBy("market_id", "instrument_id").agg(
