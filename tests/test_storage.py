@@ -171,3 +171,13 @@ def test_period_range_prunes_month_folders(spark):
     assert {r.period for r in df.select("period").distinct().collect()} == {"2026-02", "2026-03"}
     plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "PartitionFilters: [" in plan and "year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_month_slice_matches_the_full_publish(spark, roots):
+    root = roots["odd"]
+    full = fresh()
+    P.publish_tables(spark, root, full, tables=["markets", "outcomes"])
+    for table, period in (("markets", "2026-06"), ("outcomes", "2025-03"), ("markets", "1970-01")):
+        sliced = P.month_slice(spark, root, table, period, out_root=fresh()).collect()
+        want = sinks.read_written(spark, full, table).where(F.col("period") == period).count()
+        assert [(r.table_name, r.period, r.row_count) for r in sliced] == ([(table, period, want)] if want else [])

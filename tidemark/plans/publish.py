@@ -78,6 +78,16 @@ def sliced_sources(s: Sources, table: str, period: str) -> Sources:
         sliced._cache["trades"] = s.trades.where(_in_month("observed_at", period))
     elif table == "resolutions":
         sliced._cache["resolutions"] = s.resolutions.where(_in_month("resolved_at", period))
+    elif table in ("markets", "outcomes") and period != C.EPOCH_MONTH:
+        # An offset moves an instant by less than a day, so a market filed under
+        # this month has creation text in this month or an adjacent one.
+        y, m = int(period[:4]), int(period[5:7])
+        months = [(y - (m == 1), 12 if m == 1 else m - 1), (y, m), (y + (m == 12), 1 if m == 12 else m + 1)]
+        text = F.col("created_at")
+        near = F.lit(False)
+        for yy, mm in months:
+            near = near | text.startswith(f"{yy:04d}-{mm:02d}")
+        sliced._cache["prediction_markets"] = s.prediction_markets.where(near)
     return sliced
 
 
