@@ -169,10 +169,7 @@ def seal_release(spark: SparkSession, out_root: str, tables: list[str] | None =
     written = M.write_manifests(manifests, out_root).count()
     if written != manifests.count():
         raise RuntimeError("not every partition manifest was written")
-    release = M.release_snapshot(inventory).first()
-    spark.createDataFrame([release.asDict()]).coalesce(1).write.mode("overwrite").json(
-        f"{out_root.rstrip('/')}/release"
-    )
+    M.release_snapshot(inventory).coalesce(1).write.mode("overwrite").json(f"{out_root.rstrip('/')}/release")
     return manifests
 
 
