@@ -12,7 +12,6 @@ starting with '_', so sidecars are written and read by executor tasks through
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd

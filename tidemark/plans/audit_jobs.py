@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import columns as C
 from tidemark.operators import audit as Q
 from tidemark.operators import build as B
 from tidemark.plans import publish as P

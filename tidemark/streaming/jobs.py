@@ -11,8 +11,6 @@ lives in the checkpoint, which is what makes restarts resume without loss.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
