@@ -75,7 +75,7 @@ def test_secret_guard_refuses_the_write(spark):
     mk = table(spark, "prediction_markets", [market("a", resolution_rule="token sk_live_TESTONLY")])
     rows = B.build_markets(mk, table(spark, "prediction_outcomes", []), table(spark, "resolutions", []),
                            table(spark, "provider_market_ids", []))
-    with pytest.raises(Exception) as err:
+    with pytest.raises(sinks.SecretFound) as err:
         sinks.write_monthly(rows, out, "markets", secret_fragment="sk_live_")
     assert "TESTONLY" not in str(err.value)
     assert not glob.glob(f"{out}/markets/**/*.parquet", recursive=True)
@@ -181,3 +181,17 @@ def test_month_slice_matches_the_full_publish(spark, roots):
         sliced = P.month_slice(spark, root, table, period, out_root=fresh()).collect()
         want = sinks.read_written(spark, full, table).where(F.col("period") == period).count()
         assert [(r.table_name, r.period, r.row_count) for r in sliced] == ([(table, period, want)] if want else [])
+
+
+def test_publish_refuses_a_table_holding_the_fragment(spark, roots):
+    root = roots["sf0.1"]
+    from tidemark.plans.audit_jobs import secret_guard
+
+    counts = {r.table_name: r.hit_rows for r in secret_guard(spark, root, "sk_live_").collect()}
+    out = fresh()
+    if counts["prediction_markets"]:
+        with pytest.raises(sinks.SecretFound):
+            P.publish_table(spark, root, out, "markets", secret_fragment="sk_live_")
+        assert not glob.glob(f"{out}/markets/**/*.parquet", recursive=True)
+    if counts["prediction_outcomes"] == 0:
+        assert P.publish_table(spark, root, out, "outcomes", secret_fragment="sk_live_").count() > 0

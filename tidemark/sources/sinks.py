@@ -28,6 +28,7 @@ from tidemark.schemas import EXPORT_ORDER, PUBLISHED_SCHEMAS
 
 COMPLETED_DIR = "completed"
 MAX_RECORDS_PER_FILE = 2_000_000
+SECRET_MESSAGE = "secret fragment found; write refused"
 
 
 class SecretFound(RuntimeError):
@@ -68,7 +69,7 @@ def guard_secrets(df: DataFrame, fragment: str | None) -> DataFrame:
     """
     if not fragment:
         return df
-    check = F.when(secret_hit(df, fragment), F.raise_error(F.lit("secret fragment found; write refused")))
+    check = F.when(secret_hit(df, fragment), F.raise_error(F.lit(SECRET_MESSAGE)))
     return df.where(F.coalesce(check.cast("boolean"), F.lit(True)))
 
 
@@ -158,14 +159,19 @@ def write_monthly(df: DataFrame, root: str, table: str, done: list[str] | None =
 
     seen = Observation(f"write_{table}")
     observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set("period").alias("periods"))
-    (
-        _monthly(observed, EXPORT_ORDER[table]).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy("year", "month")
-        .parquet(table_dir(root, table))
-    )
+    try:
+        (
+            _monthly(observed, EXPORT_ORDER[table]).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "snappy")
+            .option("maxRecordsPerFile", max_records_per_file)
+            .partitionBy("year", "month")
+            .parquet(table_dir(root, table))
+        )
+    except Exception as err:
+        if secret_fragment and SECRET_MESSAGE in str(err):
+            raise SecretFound(f"{table}: a row holds the secret fragment; nothing was written") from None
+        raise
     metrics = _observed(seen)
     periods = sorted(metrics.get("periods") or [])
     if not periods:
