@@ -195,3 +195,17 @@ def test_publish_refuses_a_table_holding_the_fragment(spark, roots):
         assert not glob.glob(f"{out}/markets/**/*.parquet", recursive=True)
     if counts["prediction_outcomes"] == 0:
         assert P.publish_table(spark, root, out, "outcomes", secret_fragment="sk_live_").count() > 0
+
+
+def test_resume_after_a_failed_table_writes_only_what_is_missing(spark, roots):
+    root = roots["sf0.1"]
+    out = fresh()
+    with pytest.raises(sinks.SecretFound):
+        P.publish_tables(spark, root, out, secret_fragment="sk_live_")
+    before = {t: sorted(glob.glob(f"{out}/{t}/year=*/month=*/*.parquet")) for t in ("outcomes", "trades")}
+    assert all(before.values())
+    resumed = P.resume_publish(spark, root, out_root=out).collect()
+    assert {r.table_name for r in resumed} == {"markets"}
+    after = {t: sorted(glob.glob(f"{out}/{t}/year=*/month=*/*.parquet")) for t in ("outcomes", "trades")}
+    assert after == before
+    assert P.resume_publish(spark, root, out_root=out).count() == 0
