@@ -88,3 +88,14 @@ def test_marks_arriving_after_the_watermark_are_dropped(spark):
                                                                    pattern="*.parquet").collect()}
     assert got.get("2026-01-11") == 3
     assert "2026-01-03" not in got
+
+
+def test_coverage_restart_does_not_double_count(spark, roots):
+    root = roots["sf0.001"]
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = normalise(S.stream_monthly_coverage(spark, root, out=out, files_per_batch=1).collect())
+    again = normalise(S.stream_monthly_coverage(spark, root, out=out, files_per_batch=1).collect())
+    assert first == again
+    want = A.monthly_coverage(B.candles(read_source(spark, root, "price_bars"),
+                                        read_source(spark, root, "prediction_outcomes")))
+    assert first == normalise(want.collect())
