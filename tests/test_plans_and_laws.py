@@ -124,3 +124,17 @@ def test_dedupe_is_idempotent_and_keeps_the_earliest(spark, rows):
         key = (t["observed_at"] // (86400 * 40), t["external_trade_id"] or t["trade_id"])
         groups.setdefault(key, []).append((t["received_at"], t["trade_id"]))
     assert sorted(r.trade_id for r in once.collect()) == sorted(min(v)[1] for v in groups.values())
+
+
+def test_trade_publish_shuffles_the_tape_twice(spark, roots):
+    from tidemark.plans import publish as P
+    from tidemark.sources import sinks
+    from tidemark.sources.tables import Sources
+
+    s = Sources(spark, roots["sf0.001"])
+    staged = sinks._monthly(P.build_table(s, "trades"), ["observed_at", "trade_id"])
+    plan = spark._jvm.PythonSQLUtils.explainString(staged._jdf.queryExecution(), "simple")
+    tape_exchanges = [line for line in plan.split("\n")
+                      if "Exchange hashpartitioning(period" in line or "REBALANCE_PARTITIONS_BY_COL" in line]
+    assert len(tape_exchanges) == 2
+    assert "Window" not in plan
