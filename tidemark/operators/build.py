@@ -281,20 +281,17 @@ def build_markets(markets: DataFrame, outcomes: DataFrame, resolutions: DataFram
     legs = legs_array(outcomes)
     out = with_external_ids(markets, market_ids, "market_id")
     out = out.join(legs, "market_id", "left").join(first, "market_id", "left")
+    out = stamp_provenance(out, venue, license)
     planned = F.when(F.col("resolves_at_planned") != 0, C.iso_utc_of_epoch("resolves_at_planned"))
     return out.select(
-        "market_id",
-        F.lit(venue).alias("venue"),
-        "title", "category", "market_kind",
+        "market_id", "venue", "title", "category", "market_kind",
         F.when(F.col("res").isNotNull(), F.lit("resolved")).otherwise(F.lit("open")).alias("status"),
         "resolution_rule",
         planned.alias("resolves_at_planned"),
         "created_at",
-        "total_volume_usd",
-        F.lit(False).alias("derived"),
-        "external_ids",
+        "total_volume_usd", "derived", "external_ids",
         F.coalesce(C.to_json_text("outcomes"), F.lit("[]")).alias("outcomes"),
-        license_json(license).alias("license"),
+        "license",
         C.to_json_text("res").alias("resolution"),
         C.period_or_epoch(C.month_of_iso("created_at")).alias("period"),
     )
@@ -304,14 +301,10 @@ def build_outcomes(outcomes: DataFrame, markets: DataFrame, venue: str = DEFAULT
                    license: dict | None = None) -> DataFrame:
     """Published legs, each filed under its market's creation month (1970-01 for orphans)."""
     created = markets.select("market_id", C.month_of_iso("created_at").alias("_m"))
-    out = outcomes.join(created, "market_id", "left")
+    out = stamp_provenance(outcomes.join(created, "market_id", "left"), venue, license)
     return out.select(
-        "instrument_id", "market_id",
-        F.lit(venue).alias("venue"),
-        "label", "payoff_on_resolve",
-        F.lit(False).alias("derived"),
-        "sort_order",
-        license_json(license).alias("license"),
+        "instrument_id", "market_id", "venue", "label", "payoff_on_resolve", "derived", "sort_order",
+        "license",
         C.period_or_epoch(F.col("_m")).alias("period"),
     )
 
@@ -321,20 +314,15 @@ def build_candles(price_bars: DataFrame, outcomes: DataFrame, instrument_ids: Da
     """Published daily candles: daily bars of known legs with market, label and ids."""
     legs = outcomes.select("instrument_id", "market_id", F.col("label").alias("outcome_label"))
     bars = daily_bars(price_bars).join(legs, "instrument_id", "inner")
-    bars = with_external_ids(bars, instrument_ids, "instrument_id")
+    bars = stamp_provenance(with_external_ids(bars, instrument_ids, "instrument_id"), venue, license)
     return bars.select(
-        "instrument_id", "market_id", "outcome_label",
-        F.lit(venue).alias("venue"),
+        "instrument_id", "market_id", "outcome_label", "venue",
         F.lit(PUBLISHED_DAILY_PERIOD).alias("bar_period"),
         "currency",
         F.lit(None).cast("string").alias("derivation_method"),
         "normalizer_version", "manifest_id",
         "observed_at", "source_timestamp", "received_at", "released_at",
-        "open", "high", "low", "close", "volume",
-        F.lit(False).alias("derived"),
-        "schema_version",
-        "external_ids",
-        license_json(license).alias("license"),
+        "open", "high", "low", "close", "volume", "derived", "schema_version", "external_ids", "license",
         C.period_or_epoch(C.month_of_epoch("observed_at")).alias("period"),
     )
 
@@ -347,15 +335,11 @@ def build_resolutions(resolutions: DataFrame, outcomes: DataFrame, market_ids: D
         F.col("label").alias("winning_outcome_label"),
     )
     out = resolutions.join(winners, "winning_outcome_instrument_id", "left")
-    out = with_external_ids(out, market_ids, "market_id")
+    out = stamp_provenance(with_external_ids(out, market_ids, "market_id"), venue, license, derived=None)
     return out.select(
-        "resolution_id", "market_id",
-        F.lit(venue).alias("venue"),
-        "winning_outcome_instrument_id", "winning_outcome_label",
+        "resolution_id", "market_id", "venue", "winning_outcome_instrument_id", "winning_outcome_label",
         "resolution_source", "evidence_uri", "normalizer_version", "manifest_id",
-        "resolved_at", "released_at", "received_at", "schema_version",
-        "external_ids",
-        license_json(license).alias("license"),
+        "resolved_at", "released_at", "received_at", "schema_version", "external_ids", "license",
         C.period_or_epoch(C.month_of_epoch("resolved_at")).alias("period"),
     )
 
@@ -371,17 +355,12 @@ def build_trades(trades: DataFrame, outcomes: DataFrame, instrument_ids: DataFra
     legs = outcomes.select("instrument_id", "market_id", F.col("label").alias("outcome_label"))
     out = deduped.join(legs, "instrument_id", "left")
     out = with_external_ids(out, instrument_ids, "instrument_id")
-    out = label_derived(out, prefix, method)
+    out = stamp_provenance(label_derived(out, prefix, method), venue, license, derived=None)
     return out.select(
-        "trade_id", "instrument_id", "market_id", "outcome_label",
-        F.lit(venue).alias("venue"),
-        "side", "external_trade_id", "currency", "derivation_method",
+        "trade_id", "instrument_id", "market_id", "outcome_label", "venue", "side", "external_trade_id", "currency", "derivation_method",
         "normalizer_version", "manifest_id",
         "observed_at", "source_timestamp", "received_at", "released_at",
-        "price", "size", "derived", "schema_version",
-        "external_ids",
-        license_json(license).alias("license"),
-        "period",
+        "price", "size", "derived", "schema_version", "external_ids", "license", "period",
     )
 
 
