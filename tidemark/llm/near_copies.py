@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -89,20 +89,21 @@ def _similar(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
         yield batch.select(["node", "other"]).filter(pa.array(linked))
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _agreement(a: str, b: str) -> Column:
+    """How many of the 128 sketch bits of two rows are equal."""
+    differing = [F.bit_count(F.col(f"{a}.{part}").bitwiseXOR(F.col(f"{b}.{part}"))) for part in ("sketch_high", "sketch_low")]
+    return 128 - differing[0] - differing[1]
+
+
+def _comparable(a: str, b: str, percent: int) -> Column:
+    """Whether set sizes and sketches of two rows allow the wanted similarity."""
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (_agreement(a, b) >= SKETCH_AGREEMENT)
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``node``, ``other``) whose full sets are at least ``percent`` per cent similar."""
-    facts = sets.select("doc_id", "n_shingles", "sketch_high", "sketch_low")
-    a, b = facts.alias("a"), facts.alias("b")
-    agreement = 128 - F.bit_count(F.col("a.sketch_high").bitwiseXOR(F.col("b.sketch_high"))) - F.bit_count(
-        F.col("a.sketch_low").bitwiseXOR(F.col("b.sketch_low")))
-    smaller, larger = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
-    likely = stored(
-        pairs.join(a, F.col("node") == F.col("a.doc_id")).join(b, F.col("other") == F.col("b.doc_id"))
-        .filter((smaller * 100 >= larger * percent) & (agreement >= SKETCH_AGREEMENT)).select("node", "other"), "likely-pairs")
-    wanted = likely.select(F.col("node").alias("doc_id")).union(likely.select("other")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    texts = stored(texts, "pair-texts")
-    both = likely.join(texts.withColumnRenamed("doc_id", "node"), "node").join(
+    both = pairs.join(texts.select(F.col("doc_id").alias("node"), "text"), "node").join(
         texts.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text")), "other")
     return both.select("node", "other", "text", "other_text").mapInArrow(
         lambda batches: _similar(batches, words, percent), "node long, other long")
@@ -117,30 +118,40 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75, seed: int =
     sets = stored(signatures(docs, words, seed), "signatures")
     same_set = ["n_shingles", "set_high", "set_low"]
     classes = stored(sets.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id")), "set-classes")
-    firsts = sets.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    firsts = stored(
+        sets.join(classes.select(F.col("first_id").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
+        .dropDuplicates(["doc_id"]), "class-signatures")
+    facts = firsts.select("doc_id", "n_shingles", "sketch_high", "sketch_low")
+
+    # The hints keep one plan at every size: neither side of these joins has a bound.
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count(F.lit(1)).alias("members")).filter("members > 1")
-    shared = stored(banded.join(buckets, "band"), "shared-buckets")
+    # The centre is the smallest id after flipping the bits that the band key sets, so each bucket has its own.
+    centre = F.min(F.col("doc_id").bitwiseXOR(F.col("band"))).bitwiseXOR(F.col("band"))
+    buckets = banded.groupBy("band").agg(centre.alias("centre"), F.count(F.lit(1)).alias("members")).filter("members > 1")
+    shared = stored(banded.join(buckets.hint("merge"), "band"), "shared-buckets")
+    texts = stored(
+        docs.select("doc_id", "text").join(shared.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
+        .dropDuplicates(["doc_id"]), "candidate-texts")
+
+    a, b = facts.alias("a"), facts.alias("b")
+    with_centre = shared.filter("doc_id <> centre").select(
+        F.greatest("doc_id", "centre").alias("node"), F.least("doc_id", "centre").alias("other")).distinct()
+    likely = with_centre.join(a, F.col("node") == F.col("a.doc_id")).join(b, F.col("other") == F.col("b.doc_id")).filter(
+        _comparable("a", "b", percent)).select("node", "other")
+    links = stored(confirmed(likely, texts, words, percent), "links")
 
-    with_centre = shared.filter("doc_id > centre").select(F.col("doc_id").alias("node"), F.col("centre").alias("other")).distinct()
-    links = stored(confirmed(with_centre, sets, docs, words, percent), "links")
     roots = components(links).withColumnRenamed("node", "doc_id")
     placed = stored(
-        shared.filter("members > 2 and doc_id > centre").join(roots, "doc_id", "left")
+        shared.filter("members > 2 and doc_id <> centre").join(roots, "doc_id", "left")
         .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed-members")
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    apart = placed.join(split.select("band"), "band", "left_semi").join(
-        sets.select("doc_id", "n_shingles", "sketch_high", "sketch_low"), "doc_id")
+    apart = placed.join(split.select("band"), "band", "left_semi").join(facts, "doc_id")
     one, two = apart.alias("one"), apart.alias("two")
-    agreement = 128 - F.bit_count(F.col("one.sketch_high").bitwiseXOR(F.col("two.sketch_high"))) - F.bit_count(
-        F.col("one.sketch_low").bitwiseXOR(F.col("two.sketch_low")))
     across = one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.component") < F.col("two.component"))
-                      & (agreement >= SKETCH_AGREEMENT)
-                      & (F.least("one.n_shingles", "two.n_shingles") * 100 >= F.greatest("one.n_shingles", "two.n_shingles") * percent))
-    pairs = across.select(F.col("one.doc_id").alias("node"), F.col("two.doc_id").alias("other")).distinct()
-    more = confirmed(pairs, sets, docs, words, percent)
-    final = components(links.unionByName(more)).withColumnRenamed("node", "first_id")
+                      & _comparable("one", "two", percent))
+    pairs = stored(across.select(F.col("one.doc_id").alias("node"), F.col("two.doc_id").alias("other")).distinct(), "cross-pairs")
+    final = components(links.unionByName(confirmed(pairs, texts, words, percent))).withColumnRenamed("node", "first_id")
 
     component = F.coalesce("component", "first_id", "doc_id")
-    return sets.join(classes, same_set, "left").join(final, "first_id", "left").select(
+    return sets.select("doc_id", *same_set).join(classes, same_set, "left").join(final, "first_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id").eqNullSafe(component)).alias("kept"))

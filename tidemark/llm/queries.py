@@ -6,12 +6,19 @@ whole table ``{root}/{table}.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm.exact_copies import mark_copies
 from tidemark.llm.mixing import mix_report
 from tidemark.llm.near_copies import near_copies as group_near_copies
+from tidemark.llm.packing import packed_pieces
+from tidemark.llm.token_files import read_token_files, write_token_files
+from tidemark.llm.tokens import read_tokenizer
 from tidemark.llm.worktables import table
+from tidemark.session import fresh_work_dir
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -27,3 +34,21 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Each document's group of near copies: at least 75 per cent of their five-word shingles in common."""
     return group_near_copies(table(spark, root, "documents"), words=5, percent=75)
+
+
+def _tokenizer(name: str) -> str:
+    return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """The corpus written as token files and read back: each document's place, size and checksum."""
+    path = fresh_work_dir(spark, "token-files")
+    write_token_files(table(spark, root, "documents"), path, _tokenizer("byte_bpe_50k.json"), end_id=0)
+    return read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Training sequences of 4,096 ids: where each piece of a document lies, and its checksum."""
+    pieces = packed_pieces(table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2, capacity=4096)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
