@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.exact_copies import mark_copies
+from tidemark.llm.labelled import predictions
 from tidemark.llm.mixing import mix_report
 from tidemark.llm.near_copies import near_copies as group_near_copies
 from tidemark.llm.packing import packed_pieces
+from tidemark.llm.quality import quality_scores
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.tokens import read_tokenizer
+from tidemark.llm.toxicity import toxicity_scores
 from tidemark.llm.worktables import table
 from tidemark.session import fresh_work_dir
 
@@ -52,3 +55,13 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Training sequences of 4,096 ids: where each piece of a document lies, and its checksum."""
     pieces = packed_pieces(table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2, capacity=4096)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity score, learnt from four fifths of the labels."""
+    return predictions(toxicity_scores(table(spark, root, "documents"), table(spark, root, "labels")), threshold=0.5)
+
+
+def quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score, learnt from four fifths of the labels."""
+    return predictions(quality_scores(table(spark, root, "documents"), table(spark, root, "labels")), threshold=0.3)
