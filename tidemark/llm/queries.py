@@ -15,6 +15,7 @@ from tidemark.llm.exact_copies import mark_copies
 from tidemark.llm.labelled import predictions
 from tidemark.llm.mixing import mix_report
 from tidemark.llm.near_copies import near_copies as group_near_copies
+from tidemark.llm.neighbours import nearest
 from tidemark.llm.packing import packed_pieces
 from tidemark.llm.quality import quality_scores
 from tidemark.llm.token_files import read_token_files, write_token_files
@@ -65,3 +66,9 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
 def quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score, learnt from four fifths of the labels."""
     return predictions(quality_scores(table(spark, root, "documents"), table(spark, root, "labels")), threshold=0.3)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth embedding."""
+    vectors = table(spark, root, "embeddings")
+    return nearest(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
