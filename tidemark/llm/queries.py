@@ -18,6 +18,7 @@ from tidemark.llm.near_copies import near_copies as group_near_copies
 from tidemark.llm.neighbours import nearest
 from tidemark.llm.packing import packed_pieces
 from tidemark.llm.quality import quality_scores
+from tidemark.llm.repeated_spans import without_repeated_spans
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.tokens import read_tokenizer
 from tidemark.llm.toxicity import toxicity_scores
@@ -72,3 +73,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth embedding."""
     vectors = table(spark, root, "embeddings")
     return nearest(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def repeated_spans(spark: SparkSession, root: str) -> DataFrame:
+    """What every document loses when all 400-byte strings that occur elsewhere are removed."""
+    return without_repeated_spans(table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
