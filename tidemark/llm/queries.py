@@ -19,6 +19,7 @@ from tidemark.llm.neighbours import nearest
 from tidemark.llm.packing import packed_pieces
 from tidemark.llm.quality import quality_scores
 from tidemark.llm.repeated_spans import without_repeated_spans
+from tidemark.llm.similar_lines import repeated_lines
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.tokens import read_tokenizer
 from tidemark.llm.toxicity import toxicity_scores
@@ -79,3 +80,11 @@ def repeated_spans(spark: SparkSession, root: str) -> DataFrame:
     """What every document loses when all 400-byte strings that occur elsewhere are removed."""
     return without_repeated_spans(table(spark, root, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Per document that repeats earlier lines: how many lines go, which ones, and the documents they repeat."""
+    dropped = repeated_lines(table(spark, root, "documents"))
+    return dropped.groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n_dropped"), F.sort_array(F.collect_list("line_no")).alias("dropped_lines"),
+        F.sort_array(F.collect_set("first_doc_id")).alias("repeated_doc_ids"))
