@@ -9,8 +9,10 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
+LIBRARY = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, LIBRARY)
+# Spark's Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [LIBRARY, os.environ.get("PYTHONPATH")]))
 
 
 def data_root() -> str:
