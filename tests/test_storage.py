@@ -197,15 +197,24 @@ def test_publish_refuses_a_table_holding_the_fragment(spark, roots):
         assert P.publish_table(spark, root, out, "outcomes", secret_fragment="sk_live_").count() > 0
 
 
-def test_resume_after_a_failed_table_writes_only_what_is_missing(spark, roots):
+def test_a_secret_in_any_table_stops_the_whole_release(spark, roots):
     root = roots["sf0.1"]
     out = fresh()
     with pytest.raises(sinks.SecretFound):
         P.publish_tables(spark, root, out, secret_fragment="sk_live_")
+    assert not glob.glob(f"{out}/*/year=*")
+    with pytest.raises(sinks.SecretFound):
+        P.resume_publish(spark, root, out_root=out)
+    assert not glob.glob(f"{out}/*/year=*")
+
+
+def test_resume_writes_only_the_tables_that_are_missing(spark, roots):
+    root = roots["sf0.001"]
+    out = fresh()
+    P.publish_tables(spark, root, out, tables=["outcomes", "trades"])
     before = {t: sorted(glob.glob(f"{out}/{t}/year=*/month=*/*.parquet")) for t in ("outcomes", "trades")}
     assert all(before.values())
     resumed = P.resume_publish(spark, root, out_root=out).collect()
-    assert {r.table_name for r in resumed} == {"markets"}
-    after = {t: sorted(glob.glob(f"{out}/{t}/year=*/month=*/*.parquet")) for t in ("outcomes", "trades")}
-    assert after == before
+    assert {r.table_name for r in resumed} == {"markets", "candles_1d", "resolutions"}
+    assert before == {t: sorted(glob.glob(f"{out}/{t}/year=*/month=*/*.parquet")) for t in ("outcomes", "trades")}
     assert P.resume_publish(spark, root, out_root=out).count() == 0

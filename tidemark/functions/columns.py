@@ -92,3 +92,16 @@ def round_half_even(c: str | Column, digits: int) -> Column:
     """Round to `digits` decimals, halves to even, after scaling."""
     p = float(10**digits)
     return F.bround(_col(c) * p, 0) / p
+
+
+def strict_json(c: str | Column) -> Column:
+    """The text's JSON value as a variant; NULL unless the text is exactly one JSON value.
+
+    A plain parse stops after the first value.  Here the text must also fit
+    between two others, and be the only element of an array.
+    """
+    text = F.col(c) if isinstance(c, str) else c
+    framed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":0}')))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when((F.try_variant_get(framed, "$.end", "int") == 0) & single, F.try_parse_json(text))

@@ -147,7 +147,10 @@ def duplicate_keys_multi(df: DataFrame, table: str, keys: list[tuple[str, list[C
         F.count_if(~F.col("_null")).alias("distinct_keys"),
         F.count_if(~F.col("_null") & (F.col("n") > 1)).alias("duplicated_keys"),
         F.max(F.when(~F.col("_null"), F.col("n"))).alias("largest_cluster"),
-    ).withColumn("table_name", F.lit(table)).withColumn("key_name", key_name)
+    ).withColumn("key_name", key_name)
+    # An empty table has no groups, but still a row per key.
+    every = df.sparkSession.createDataFrame([(name,) for name, _ in keys], "key_name string")
+    out = every.join(out, "key_name", "left").fillna(0, ["distinct_keys", "duplicated_keys"]).withColumn("table_name", F.lit(table))
     return out.select(
         "table_name", "key_name",
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
@@ -231,7 +234,7 @@ def partition_placement(staged_lines: DataFrame) -> DataFrame:
     """Per staged trades or candles file: parsed lines and lines filed under the wrong month."""
     seg = F.split("source_file", "/")
     rows = staged_lines.where(seg[0].isin("trades", "candles_1d"))
-    v = F.try_parse_json("line")
+    v = C.strict_json("line")
     obs = F.try_variant_get(v, "$.observed_at", "variant")
     parsed = (
         F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
@@ -263,7 +266,7 @@ def json_validity(df: DataFrame, table: str, json_cols: list[str]) -> DataFrame:
     invalid = F.lit(0)
     nulls = F.lit(0)
     for c in json_cols:
-        invalid = invalid + (F.col(c).isNotNull() & F.try_parse_json(c).isNull()).cast("int")
+        invalid = invalid + (F.col(c).isNotNull() & C.strict_json(c).isNull()).cast("int")
         if not (table == "markets" and c == "resolution"):
             nulls = nulls + F.col(c).isNull().cast("int")
     return df.agg(

@@ -19,7 +19,7 @@ from tidemark.operators.analytics import BINARY, drop_late_bars
 from tidemark.operators.build import candles, yes_leg
 
 # Exact decimal type for comparing a close with the sum of a window of closes.
-EXACT = "decimal(18,9)"
+EXACT = "decimal(26,17)"
 TRADING_DAYS = 252
 
 
@@ -103,8 +103,8 @@ def backtest_series(universe: DataFrame, windows: list[int], tolerance: int = 86
     compares ``close * w`` with the exact decimal sum of the frame, so a run of
     equal closes never signals.  Adds ``n_rows`` (rows kept for the market).
     """
-    series = drop_late_bars(universe).select("market_id", "title", "category", "observed_at",
-                                             "open", "close")
+    series = drop_late_bars(universe, tolerance).select("market_id", "title", "category", "observed_at",
+                                                        "open", "close")
     order = Window.partitionBy("market_id").orderBy("observed_at", "open", "close")
     whole = Window.partitionBy("market_id")
     cols = [
@@ -112,14 +112,19 @@ def backtest_series(universe: DataFrame, windows: list[int], tolerance: int = 86
         F.count(F.lit(1)).over(whole).alias("n_rows"),
         _bar_return(F.col("open"), F.lead("open", 1).over(order), cap).alias("bar_return"),
     ]
+    # Every window's sum is a difference of one exact running sum, however many windows there are.
     exact = F.col("close").cast(EXACT)
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    series = series.select("*", *cols, F.coalesce(F.sum(exact).over(so_far), F.lit(0)).alias("_sum"),
+                           F.count("close").over(so_far).alias("_n"))
+    signals = []
     for w in windows:
-        frame = order.rowsBetween(-(w - 1), 0)
-        full = F.count("close").over(frame) == w
-        sma = F.when(full, F.avg("close").over(frame))
-        signal = F.when(full & (exact * w > F.sum(exact).over(frame)), 1).otherwise(0)
-        cols += [sma.alias(f"sma_{w}"), signal.cast("int").alias(f"signal_{w}")]
-    out = series.select("*", *cols)
+        total = F.col("_sum") - F.coalesce(F.lag("_sum", w).over(order), F.lit(0))
+        full = F.col("_n") - F.coalesce(F.lag("_n", w).over(order), F.lit(0)) == w
+        sma = F.when(full, total.cast("double") / w)
+        signal = F.when(full & (exact * w > total), 1).otherwise(0)
+        signals += [sma.alias(f"sma_{w}"), signal.cast("int").alias(f"signal_{w}")]
+    out = series.select("*", *signals).drop("_sum", "_n")
     lagged = []
     for w in windows:
         prev = F.lag(f"signal_{w}", 1, 0).over(order)
@@ -256,8 +261,10 @@ def backtest_window_sweep(universe: DataFrame, windows: list[int] | None = None,
     """Headline backtest results for each moving-average window."""
     windows = list(range(5, 31)) if windows is None else list(windows)
     metrics = backtest_metrics_sweep(universe, windows, tolerance, cap)
-    return backtest_summary(metrics, by=["sma_window"]).select(
-        "sma_window", "market_count", "mean_return", "mean_sharpe", "beat_share"
+    every = universe.sparkSession.createDataFrame([(w,) for w in windows], "sma_window int")
+    found = backtest_summary(metrics, by=["sma_window"])
+    return every.join(found, "sma_window", "left").select(
+        "sma_window", F.coalesce("market_count", F.lit(0)).alias("market_count"), "mean_return", "mean_sharpe", "beat_share"
     )
 
 

@@ -89,7 +89,7 @@ def file_inventory(spark: SparkSession, root: str, tables: list[str], count_rows
             rows = F.lit(None).cast("bigint")
         inv = files.select(
             F.lit(table).alias("table_name"),
-            F.regexp_replace("path", r"^.*?/" + table + "/", table + "/").alias("path"),
+            F.regexp_extract("path", rf"^.*/({table}/(?:year=)?\d{{4}}/(?:month=)?\d{{2}}/[^/]+)$", 1).alias("path"),
             "sha256", "size_bytes", rows.alias("row_count"),
         )
         parts.append(inv)

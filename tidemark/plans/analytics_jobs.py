@@ -168,14 +168,16 @@ def universe_summary(spark: SparkSession, root: str, min_bars: int = 30) -> Data
     return BT.universe_summary(backtest_universe(spark, root, min_bars))
 
 
-def backtest_daily_returns(spark: SparkSession, root: str, sma_window: int = 14) -> DataFrame:
+def backtest_daily_returns(spark: SparkSession, root: str, sma_window: int = 14, min_bars: int = 30,
+                           tolerance: int = 86400, cap: float = 0.5) -> DataFrame:
     """Per market and bar: moving average, signal, next-open return and strategy return."""
-    return BT.backtest_daily_returns(backtest_universe(spark, root), sma_window)
+    return BT.backtest_daily_returns(backtest_universe(spark, root, min_bars), sma_window, tolerance, cap)
 
 
-def momentum_backtest(spark: SparkSession, root: str, sma_window: int = 14) -> DataFrame:
+def momentum_backtest(spark: SparkSession, root: str, sma_window: int = 14, min_bars: int = 30,
+                      tolerance: int = 86400, cap: float = 0.5) -> DataFrame:
     """Moving-average momentum backtest: one row of performance metrics per market."""
-    return BT.backtest_metrics(backtest_universe(spark, root), sma_window)
+    return BT.backtest_metrics(backtest_universe(spark, root, min_bars), sma_window, tolerance, cap)
 
 
 def backtest_summary(spark: SparkSession, root: str) -> DataFrame:

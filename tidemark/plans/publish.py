@@ -94,13 +94,14 @@ def sliced_sources(s: Sources, table: str, period: str) -> Sources:
 def publish_table(spark: SparkSession, source_root: str, out_root: str, table: str,
                   done: list[str] | None = None, overwrite: bool = False,
                   venue: str = B.DEFAULT_VENUE, license: dict | None = None,
-                  secret_fragment: str | None = None, period: str | None = None) -> DataFrame:
+                  secret_fragment: str | None = None, period: str | None = None,
+                  derived_prefix: str = B.DERIVED_PREFIX, derivation_method: str = B.DERIVATION_METHOD) -> DataFrame:
     """Build and write one table; returns (period, row_count) of the months written."""
     configure(spark)
     s = Sources(spark, source_root)
     if period is not None:
         s = sliced_sources(s, table, period)
-    rows = build_table(s, table, venue, license)
+    rows = build_table(s, table, venue, license, derived_prefix, derivation_method)
     if period is not None:
         rows = rows.where(F.col("period") == period)
     fragment = secret_fragment if secret_fragment is not None else configured_fragment(spark)
@@ -108,21 +109,48 @@ def publish_table(spark: SparkSession, source_root: str, out_root: str, table: s
                                secret_fragment=fragment)
 
 
+def _refusals(out_root: str) -> str:
+    return f"{out_root.rstrip('/')}/_refused"
+
+
+def guard_release(spark: SparkSession, root: str, out_root: str, tables: list[str], fragment: str | None) -> None:
+    """Refuse a release before any table is written if any row of any table holds the secret fragment.
+
+    The refusal is recorded under the release, so that a later run cannot
+    publish the rows by leaving the guard out.
+    """
+    if not fragment:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_refusals(out_root))
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            raise sinks.SecretFound("an earlier run was refused; publish with the secret guard set")
+        return
+    s = Sources(spark, root)
+    hits = [t for t in tables if not (rows := build_table(s, t)).where(sinks.secret_hit(rows, fragment)).isEmpty()]
+    if hits:
+        spark.createDataFrame([(t,) for t in hits], "table_name string").coalesce(1).write.mode("overwrite").json(_refusals(out_root))
+        raise sinks.SecretFound(f"{', '.join(hits)}: a row holds the secret fragment; nothing was written")
+
+
 def publish_tables(spark: SparkSession, root: str, out_root: str, done: list[tuple[str, str]] | None = None,
                    venue: str = B.DEFAULT_VENUE, license: dict | None = None,
                    secret_fragment: str | None = None,
-                   tables: list[str] | None = None) -> dict[str, DataFrame]:
+                   tables: list[str] | None = None, derived_prefix: str = B.DERIVED_PREFIX,
+                   derivation_method: str = B.DERIVATION_METHOD) -> dict[str, DataFrame]:
     """Publish several tables at once; returns each table's (period, row_count) written.
 
     The tables are independent, so their jobs are submitted concurrently from
     driver threads and share the cluster; any table's failure is raised.
     """
     tables = list(PUBLISHED_TABLES) if tables is None else tables
+    configure(spark)
+    fragment = secret_fragment if secret_fragment is not None else configured_fragment(spark)
+    guard_release(spark, root, out_root, tables, fragment)
 
     def one(table: str) -> DataFrame:
         skip = [p for t, p in (done or []) if t == table]
         return publish_table(spark, root, out_root, table, done=skip, venue=venue, license=license,
-                             secret_fragment=secret_fragment)
+                             secret_fragment=secret_fragment, derived_prefix=derived_prefix,
+                             derivation_method=derivation_method)
 
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         futures = {t: pool.submit(one, t) for t in tables}
@@ -175,7 +203,8 @@ def seal_release(spark: SparkSession, out_root: str, tables: list[str] | None =
 
 def publish_release(spark: SparkSession, root: str, out_root: str | None = None,
                     done: list[tuple[str, str]] | None = None, venue: str = B.DEFAULT_VENUE,
-                    license: dict | None = None, secret_fragment: str | None = None) -> DataFrame:
+                    license: dict | None = None, secret_fragment: str | None = None,
+                    derived_prefix: str = B.DERIVED_PREFIX, derivation_method: str = B.DERIVATION_METHOD) -> DataFrame:
     """Publish all five tables under one root, seal every month, record the release id.
 
     Returns one row per written (table_name, period) with its row total, file
@@ -183,7 +212,8 @@ def publish_release(spark: SparkSession, root: str, out_root: str | None = None,
     """
     configure(spark)
     out_root = out_root or fresh_work_dir(spark, "release")
-    publish_tables(spark, root, out_root, done, venue, license, secret_fragment)
+    publish_tables(spark, root, out_root, done, venue, license, secret_fragment,
+                   derived_prefix=derived_prefix, derivation_method=derivation_method)
     manifests = seal_release(spark, out_root, venue=venue, license=license)
     return manifests.select("table_name", "period", "total_row_count",
                             F.col("file_count").cast("bigint").alias("file_count"), "snapshot_id")

@@ -39,6 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not (sc.master + "[").startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     return sc.getCheckpointDir()
 

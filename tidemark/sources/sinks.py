@@ -78,7 +78,9 @@ def completed_periods(spark: SparkSession, root: str, table: str) -> DataFrame:
     schema = "table_name string, period string, row_count bigint, committed_at string"
     try:
         done = spark.read.schema(schema).parquet(f"{completed_dir(root)}/{table}")
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema).select("period", "row_count")
     return done.select("period", "row_count")
 
@@ -136,10 +138,16 @@ def _monthly(rows: DataFrame, keys: list[str]) -> DataFrame:
         .withColumn("month", F.substring("period", 6, 2))
         .drop("period")
         .hint("rebalance", "year", "month")
-        .sortWithinPartitions("year", "month", *keys)
+        .sortWithinPartitions("year", "month", *[F.col(k).asc_nulls_last() if k == "sort_order" else k for k in keys])
     )
 
 
+def _counted(months: DataFrame, seen: Observation) -> DataFrame:
+    """Observe rows and months in the write stage itself, where a repeated map task cannot count twice."""
+    period = F.concat_ws("-", "year", "month")
+    return months.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set(period).alias("periods"))
+
+
 def write_monthly(df: DataFrame, root: str, table: str, done: list[str] | None = None,
                   overwrite: bool = False, secret_fragment: str | None = None,
                   max_records_per_file: int = MAX_RECORDS_PER_FILE) -> DataFrame:
@@ -158,10 +166,9 @@ def write_monthly(df: DataFrame, root: str, table: str, done: list[str] | None =
     rows = guard_secrets(rows, secret_fragment)
 
     seen = Observation(f"write_{table}")
-    observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set("period").alias("periods"))
     try:
         (
-            _monthly(observed, EXPORT_ORDER[table]).write.mode("overwrite")
+            _counted(_monthly(rows, EXPORT_ORDER[table]), seen).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("compression", "snappy")
             .option("maxRecordsPerFile", max_records_per_file)
@@ -203,9 +210,8 @@ def write_jsonl_monthly(df: DataFrame, root: str, table: str, done: list[str] |
     jsonl_root = f"{root.rstrip('/')}/jsonl"
     rows = _skip_completed(df, jsonl_root, table, done)
     seen = Observation(f"jsonl_{table}")
-    observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set("period").alias("periods"))
     (
-        _monthly(observed, EXPORT_ORDER[table]).write.mode("overwrite")
+        _counted(_monthly(rows, EXPORT_ORDER[table]), seen).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
         .partitionBy("year", "month")

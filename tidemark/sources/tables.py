@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tidemark.schemas import PUBLISHED_SCHEMAS, SOURCE_SCHEMAS, SOURCE_TABLES
 
@@ -70,7 +71,9 @@ def table_row_counts(spark: SparkSession, root: str, tables: list[str] | None =
             )
             counted.first()  # surfaces unreadable files here, not later
             parts.append(counted)
-        except Exception:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             parts.append(
                 spark.range(1).select(
                     F.lit(name).alias("table_name"), F.lit(False).alias("present"),

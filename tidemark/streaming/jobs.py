@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tidemark.functions import columns as C
 from tidemark.operators.build import DAILY_PERIOD, DERIVED_PREFIX, dedupe_key
@@ -81,7 +82,9 @@ def _empty_guard(spark: SparkSession, changes: str) -> bool:
     try:
         spark.read.option("recursiveFileLookup", "true").parquet(changes).limit(1).count()
         return True
-    except Exception:
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return False
 
 
