@@ -134,8 +134,9 @@ def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def greedy_search(starts: DataFrame, graph: DataFrame, units: DataFrame) -> DataFrame:
     """The best ``POOL`` nodes that each start ``node`` reaches, by greedy steps over the graph."""
-    both = graph.select("node", "other").union(graph.select("other", "node")).distinct()
-    roads = stored(both.select(F.col("node").alias("via"), F.col("other").alias("next")), "graph-roads")
+    both = graph.unionByName(graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "score"))
+    # Nodes that are near to very many others keep their best roads only, as in the graph itself.
+    roads = stored(_best(both, 2 * DEGREE).select(F.col("node").alias("via"), F.col("other").alias("next")), "graph-roads")
     queries = stored(units.join(starts, "node", "left_semi").withColumnRenamed("unit", "query_unit"), "query-vectors")
     pool = stored(graph.join(starts, "node", "left_semi").withColumn("walked", F.lit(False)), "search-pool")
     while not pool.filter(~F.col("walked")).isEmpty():
