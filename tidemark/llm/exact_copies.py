@@ -59,7 +59,9 @@ def content_sorted(docs: DataFrame) -> DataFrame:
     )
     is_hot = F.col("digest").isin(hot) if hot else F.lit(False)
     run = F.when(is_hot, F.pmod(F.xxhash64("row.doc_id"), F.lit(RUNS_OF_A_HOT_TEXT))).otherwise(0)
-    dealt = rows.select("*", run.cast("int").alias("run"), is_hot.alias("hot")).repartitionByRange("head", "digest", "run")
+    dealt = rows.select("*", run.cast("int").alias("run"), is_hot.alias("hot"))
+    # A range over a constant would not count as grouping by the sort key, and texts would be shuffled again.
+    dealt = dealt.repartitionByRange("head", "digest", *(["run"] if hot else []))
     return dealt.withColumn("folded", folded(F.col("row.text")))
 
 
