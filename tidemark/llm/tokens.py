@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,9 @@ from tidemark.llm.shingles import SPACES, text_buffers
 
 #: White space outside ASCII, and the separator characters, can join a following run of blanks.
 OTHER_SPACE = r"[\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-REMEMBERED_CHARACTERS = 6_000_000
+#: The first bytes of those characters, and of some others; most texts have none.
+MAYBE_OTHER_SPACE = np.isin(np.arange(256), [0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3])
+REMEMBERED_CHARACTERS = 12_000_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -47,7 +50,7 @@ class WordEncoder:
     def learn(self, words: list[str]) -> None:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
         self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(sizes)])
         self.ids = np.concatenate([self.ids, flat])
@@ -62,14 +65,15 @@ class WordEncoder:
             self.forget()
         cut = SPACES[data]
         cut[1:] &= ~SPACES[data[:-1]]
-        for i in np.flatnonzero(pc.match_substring_regex(texts, OTHER_SPACE).fill_null(False).to_numpy(zero_copy_only=False)):
-            cut[offsets[i]:offsets[i + 1]] = False
+        if MAYBE_OTHER_SPACE[data].any():
+            for i in np.flatnonzero(pc.match_substring_regex(texts, OTHER_SPACE).fill_null(False).to_numpy(zero_copy_only=False)):
+                cut[offsets[i]:offsets[i + 1]] = False
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(cut)
         bounds = np.append(starts, len(data)).astype(np.int64)
         pieces = pa.Array.from_buffers(
             pa.large_utf8(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
-        words = pieces.dictionary.to_pylist()
+        words = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         missing = [w for w in words if w not in self.places]
         if missing:
             self.learn(missing)
