@@ -6,8 +6,8 @@ each set a signature of minima; bands of equal minima put similar sets into
 common buckets.  Candidate pairs are screened by a sketch of the signature and by
 set sizes, and then confirmed on the full sets.
 
-A bucket never emits all its pairs.  First each member is compared with the
-bucket's smallest id only.  Members that are then connected need no further
+A bucket never emits all its pairs.  First each member is compared with a few
+centres of the bucket only.  Members that are then connected need no further
 comparison; only pairs of members still in different components follow.
 
 Null texts, and texts without words, have an empty set, are linked with nothing
@@ -28,6 +28,7 @@ from tidemark.llm.shingles import mixed, shingle_hashes, shingle_sets, slices
 from tidemark.llm.worktables import stored
 
 BANDS, ROWS = 40, 5
+CENTRES = 4
 #: At a similarity of 0.75, seven in eight sketch bits agree; 90 of 128 is over five standard deviations below.
 SKETCH_AGREEMENT = 90
 SIGNATURES = ("doc_id long, n_shingles long, set_high long, set_low long, sketch_high long, sketch_low long, bands array<long>")
@@ -125,16 +126,17 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75, seed: int =
 
     # The hints keep one plan at every size: neither side of these joins has a bound.
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
-    # The centre is the smallest id after flipping the bits that the band key sets, so each bucket has its own.
-    centre = F.min(F.col("doc_id").bitwiseXOR(F.col("band"))).bitwiseXOR(F.col("band"))
-    buckets = banded.groupBy("band").agg(centre.alias("centre"), F.count(F.lit(1)).alias("members")).filter("members > 1")
+    # A centre is the smallest id after flipping the bits of a hash of the bucket, so each bucket has its own.
+    flips = [F.xxhash64("band", F.lit(k)) for k in range(CENTRES)]
+    centres = F.array_distinct(F.array(*[F.min(F.col("doc_id").bitwiseXOR(flip)).bitwiseXOR(flip) for flip in flips]))
+    buckets = banded.groupBy("band").agg(centres.alias("centres"), F.count(F.lit(1)).alias("members")).filter("members > 1")
     shared = stored(banded.join(buckets.hint("merge"), "band"), "shared-buckets")
     texts = stored(
         docs.select("doc_id", "text").join(shared.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"]), "candidate-texts")
 
     a, b = facts.alias("a"), facts.alias("b")
-    with_centre = shared.filter("doc_id <> centre").select(
+    with_centre = shared.select("doc_id", F.explode("centres").alias("centre")).filter("doc_id <> centre").select(
         F.greatest("doc_id", "centre").alias("node"), F.least("doc_id", "centre").alias("other")).distinct()
     likely = with_centre.join(a, F.col("node") == F.col("a.doc_id")).join(b, F.col("other") == F.col("b.doc_id")).filter(
         _comparable("a", "b", percent)).select("node", "other")
@@ -142,7 +144,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75, seed: int =
 
     roots = components(links).withColumnRenamed("node", "doc_id")
     placed = stored(
-        shared.filter("members > 2 and doc_id <> centre").join(roots, "doc_id", "left")
+        shared.filter("members > 2 and not array_contains(centres, doc_id)").join(roots, "doc_id", "left")
         .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed-members")
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     apart = placed.join(split.select("band"), "band", "left_semi").join(facts, "doc_id")
