@@ -8,7 +8,8 @@ set sizes, and then confirmed on the full sets.
 
 A bucket never emits all its pairs.  First each member is compared with a few
 centres of the bucket only.  Members that are then connected need no further
-comparison; only pairs of members still in different components follow.
+comparison.  The others get a much finer sketch, and meet those members of other
+components that the finer sketch cannot tell apart from near copies.
 
 Null texts, and texts without words, have an empty set, are linked with nothing
 and form components of their own.  Rows that repeat a document join its class.
@@ -28,20 +29,40 @@ from tidemark.llm.shingles import mixed, shingle_hashes, shingle_sets, slices
 from tidemark.llm.worktables import stored
 
 BANDS, ROWS = 40, 5
-CENTRES = 4
-#: At a similarity of 0.75, seven in eight sketch bits agree; 90 of 128 is over five standard deviations below.
-SKETCH_AGREEMENT = 90
-SIGNATURES = ("doc_id long, n_shingles long, set_high long, set_low long, sketch_high long, sketch_low long, bands array<long>")
+CENTRES = 2
+SKETCH_LONGS, FINE_SKETCH_LONGS = 2, 32
+#: Pairs pass whose sketches agree in no fewer bits than so many standard deviations below what is expected.
+DEVIATIONS = 6
+SIGNATURES = ("doc_id long, n_shingles long, set_high long, set_low long, sketch array<long>, bands array<long>")
 
 
-def _universal_hashes(seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _minima(hashes: np.ndarray, begins: np.ndarray, functions: int, seed: int) -> np.ndarray:
+    """A row for each universal hash function: the minimum of every set."""
     draw = np.random.default_rng(seed)
-    return (draw.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1),
-            draw.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32))
+    factors = draw.integers(0, 1 << 31, functions, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    shifts = draw.integers(0, 1 << 32, functions, dtype=np.uint32)
+    minima = np.full((functions, len(begins) - 1), 0xFFFFFFFF, np.uint32)
+    filled = np.flatnonzero(np.diff(begins))
+    if len(filled):
+        short = (hashes >> np.uint64(32)).astype(np.uint32)
+        for k in range(functions):
+            minima[k, filled] = np.minimum.reduceat(short * factors[k] + shifts[k], begins[filled])
+    return minima
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    """A list of longs for each row of a matrix."""
+    n, width = rows.shape
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * width, pa.int32()), pa.array(np.ascontiguousarray(rows).view(np.int64).ravel()))
+
+
+def _sketches(minima: np.ndarray) -> pa.Array:
+    """One bit of every minimum."""
+    bits = np.packbits((mixed(minima.astype(np.uint64)) & np.uint64(1)).astype(np.uint8).T, axis=1)
+    return _lists(np.ascontiguousarray(bits).view(np.uint64))
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], words: int, seed: int) -> Iterator[pa.RecordBatch]:
-    factors, shifts = _universal_hashes(seed)
     salts = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
     for batch in batches:
         for start, end in slices(batch.column("text")):
@@ -53,24 +74,23 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int, seed: int) -> Ite
                 own = np.unique(hashes[begins[i]:begins[i + 1]])
                 sizes[i] = len(own)
                 digests[i] = own.sum(dtype=np.uint64), mixed(own).sum(dtype=np.uint64)
-            minima = np.full((BANDS * ROWS, n), 0xFFFFFFFF, np.uint32)
-            filled = np.flatnonzero(np.diff(begins))
-            if len(filled):
-                short = (hashes >> np.uint64(32)).astype(np.uint32)
-                for k in range(BANDS * ROWS):
-                    minima[k, filled] = np.minimum.reduceat(short * factors[k] + shifts[k], begins[filled])
-            bits = mixed(minima[:128].astype(np.uint64)) & np.uint64(1)
-            sketch = [(bits[h:h + 64] << np.arange(64, dtype=np.uint64)[:, None]).sum(axis=0, dtype=np.uint64) for h in (0, 64)]
+            minima = _minima(hashes, begins, BANDS * ROWS, seed)
             keys = np.repeat(salts[:, None], n, axis=1)
             for r in range(ROWS):
                 keys = mixed(keys ^ minima[r::ROWS])
-            flat = pa.array(np.ascontiguousarray(keys.T).view(np.int64).ravel())
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id").cast(pa.int64()), pa.array(sizes),
                 pa.array(digests[:, 0].view(np.int64)), pa.array(digests[:, 1].view(np.int64)),
-                pa.array(sketch[0].view(np.int64)), pa.array(sketch[1].view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * BANDS, pa.int32()), flat),
-            ], names=["doc_id", "n_shingles", "set_high", "set_low", "sketch_high", "sketch_low", "bands"])
+                _sketches(minima[:64 * SKETCH_LONGS]), _lists(keys.T),
+            ], names=["doc_id", "n_shingles", "set_high", "set_low", "sketch", "bands"])
+
+
+def _fine_sketches(batches: Iterator[pa.RecordBatch], words: int, seed: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end in slices(batch.column("text")):
+            part = batch.slice(start, end - start)
+            minima = _minima(*shingle_hashes(part.column("text"), words), 64 * FINE_SKETCH_LONGS, seed)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), _sketches(minima)], names=["doc_id", "sketch"])
 
 
 def signatures(docs: DataFrame, words: int = 5, seed: int = 1) -> DataFrame:
@@ -90,16 +110,14 @@ def _similar(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
         yield batch.select(["node", "other"]).filter(pa.array(linked))
 
 
-def _agreement(a: str, b: str) -> Column:
-    """How many of the 128 sketch bits of two rows are equal."""
-    differing = [F.bit_count(F.col(f"{a}.{part}").bitwiseXOR(F.col(f"{b}.{part}"))) for part in ("sketch_high", "sketch_low")]
-    return 128 - differing[0] - differing[1]
-
-
-def _comparable(a: str, b: str, percent: int) -> Column:
+def _comparable(a: str, b: str, percent: int, longs: int) -> Column:
     """Whether set sizes and sketches of two rows allow the wanted similarity."""
     sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (_agreement(a, b) >= SKETCH_AGREEMENT)
+    differing = sum((F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(longs)), F.lit(0))
+    # Equal minima agree, and so does every other bit of the rest.
+    bits, differs = 64 * longs, (1 - percent / 100) / 2
+    most = int(bits * differs + DEVIATIONS * (bits * differs * (1 - differs)) ** 0.5)
+    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (differing <= most)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -110,6 +128,29 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
         lambda batches: _similar(batches, words, percent), "node long, other long")
 
 
+def unconnected_pairs(shared: DataFrame, roots: DataFrame, facts: DataFrame, texts: DataFrame, words: int, percent: int, seed: int) -> DataFrame:
+    """Pairs of bucket members in different components that may still be similar."""
+    members = stored(
+        shared.filter("members > 2 and not array_contains(centres, doc_id)").join(roots, "doc_id", "left")
+        .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed-members")
+    sizes = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    split = sizes.groupBy("band").agg(
+        F.max(F.struct("n", "component")).getField("component").alias("largest"), F.count(F.lit(1)).alias("parts")).filter("parts > 1")
+    apart = stored(members.join(split.select("band", "largest").hint("merge"), "band"), "separate-members")
+    sketches = stored(
+        texts.join(apart.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
+        .mapInArrow(lambda batches: _fine_sketches(batches, words, seed + 1), "doc_id long, sketch array<long>"), "fine-sketches")
+    known = apart.join(sketches.join(facts.select("doc_id", "n_shingles", "bands"), "doc_id"), "doc_id")
+    # Members of a bucket's largest component are never paired with each other.
+    one, two = known.filter("component <> largest").alias("one"), known.alias("two")
+    once = (F.col("two.component") == F.col("two.largest")) | (F.col("one.component") < F.col("two.component"))
+    # A pair counts in its first common bucket only.  If one of the two is a centre there, they have been compared.
+    first_common = F.array_intersect("one.bands", "two.bands")[0] == F.col("one.band")
+    across = one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.component") != F.col("two.component")) & once
+                      & _comparable("one", "two", percent, FINE_SKETCH_LONGS) & first_common)
+    return across.select(F.greatest("one.doc_id", "two.doc_id").alias("node"), F.least("one.doc_id", "two.doc_id").alias("other"))
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 75, seed: int = 1) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -122,7 +163,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75, seed: int =
     firsts = stored(
         sets.join(classes.select(F.col("first_id").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"]), "class-signatures")
-    facts = firsts.select("doc_id", "n_shingles", "sketch_high", "sketch_low")
+    facts = firsts.select("doc_id", "n_shingles", "sketch", "bands")
 
     # The hints keep one plan at every size: neither side of these joins has a bound.
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
@@ -139,19 +180,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75, seed: int =
     with_centre = shared.select("doc_id", F.explode("centres").alias("centre")).filter("doc_id <> centre").select(
         F.greatest("doc_id", "centre").alias("node"), F.least("doc_id", "centre").alias("other")).distinct()
     likely = with_centre.join(a, F.col("node") == F.col("a.doc_id")).join(b, F.col("other") == F.col("b.doc_id")).filter(
-        _comparable("a", "b", percent)).select("node", "other")
+        _comparable("a", "b", percent, SKETCH_LONGS)).select("node", "other")
     links = stored(confirmed(likely, texts, words, percent), "links")
 
     roots = components(links).withColumnRenamed("node", "doc_id")
-    placed = stored(
-        shared.filter("members > 2 and not array_contains(centres, doc_id)").join(roots, "doc_id", "left")
-        .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed-members")
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    apart = placed.join(split.select("band"), "band", "left_semi").join(facts, "doc_id")
-    one, two = apart.alias("one"), apart.alias("two")
-    across = one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.component") < F.col("two.component"))
-                      & _comparable("one", "two", percent))
-    pairs = stored(across.select(F.col("one.doc_id").alias("node"), F.col("two.doc_id").alias("other")).distinct(), "cross-pairs")
+    pairs = stored(unconnected_pairs(shared, roots, facts, texts, words, percent, seed), "cross-pairs")
     final = components(links.unionByName(confirmed(pairs, texts, words, percent))).withColumnRenamed("node", "first_id")
 
     component = F.coalesce("component", "first_id", "doc_id")
