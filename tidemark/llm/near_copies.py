@@ -6,8 +6,8 @@ each set a signature of minima; bands of equal minima put similar sets into
 common buckets.  Candidate pairs are screened by a sketch of the signature and by
 set sizes, and then confirmed on the full sets.
 
-A bucket never emits all its pairs.  First each member is compared with a few
-centres of the bucket only.  Members that are then connected need no further
+A bucket never emits all its pairs.  First each member is compared with one
+centre of the bucket only.  Members that are then connected need no further
 comparison.  The others get a much finer sketch, and meet those members of other
 components that the finer sketch cannot tell apart from near copies.
 
@@ -29,8 +29,7 @@ from tidemark.llm.shingles import mixed, shingle_hashes, shingle_sets, slices
 from tidemark.llm.worktables import stored
 
 BANDS, ROWS = 40, 5
-CENTRES = 2
-SKETCH_LONGS, FINE_SKETCH_LONGS = 2, 32
+SKETCH_LONGS, FINE_SKETCH_LONGS = 2, 64
 #: Pairs pass whose sketches agree in no fewer bits than so many standard deviations below what is expected.
 DEVIATIONS = 6
 SIGNATURES = ("doc_id long, n_shingles long, set_high long, set_low long, sketch array<long>, bands array<long>")
@@ -113,7 +112,10 @@ def _similar(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
 def _comparable(a: str, b: str, percent: int, longs: int) -> Column:
     """Whether set sizes and sketches of two rows allow the wanted similarity."""
     sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    differing = sum((F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(longs)), F.lit(0))
+    if longs > 16:  # written out, so many terms would make a method that the JVM never compiles
+        differing = F.aggregate(F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    else:
+        differing = sum((F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(longs)), F.lit(0))
     # Equal minima agree, and so does every other bit of the rest.
     bits, differs = 64 * longs, (1 - percent / 100) / 2
     most = int(bits * differs + DEVIATIONS * (bits * differs * (1 - differs)) ** 0.5)
@@ -131,7 +133,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
 def unconnected_pairs(shared: DataFrame, roots: DataFrame, facts: DataFrame, texts: DataFrame, words: int, percent: int, seed: int) -> DataFrame:
     """Pairs of bucket members in different components that may still be similar."""
     members = stored(
-        shared.filter("members > 2 and not array_contains(centres, doc_id)").join(roots, "doc_id", "left")
+        shared.filter("members > 2 and doc_id <> centre").join(roots, "doc_id", "left")
         .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed-members")
     sizes = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
     split = sizes.groupBy("band").agg(
@@ -147,7 +149,7 @@ def unconnected_pairs(shared: DataFrame, roots: DataFrame, facts: DataFrame, tex
     # A pair counts in its first common bucket only.  If one of the two is a centre there, they have been compared.
     first_common = F.array_intersect("one.bands", "two.bands")[0] == F.col("one.band")
     across = one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.component") != F.col("two.component")) & once
-                      & _comparable("one", "two", percent, FINE_SKETCH_LONGS) & first_common)
+                      & _comparable("one", "two", percent, FINE_SKETCH_LONGS // 4) & _comparable("one", "two", percent, FINE_SKETCH_LONGS) & first_common)
     return across.select(F.greatest("one.doc_id", "two.doc_id").alias("node"), F.least("one.doc_id", "two.doc_id").alias("other"))
 
 
@@ -168,24 +170,26 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75, seed: int =
     # The hints keep one plan at every size: neither side of these joins has a bound.
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     # A centre is the smallest id after flipping the bits of a hash of the bucket, so each bucket has its own.
-    flips = [F.xxhash64("band", F.lit(k)) for k in range(CENTRES)]
-    centres = F.array_distinct(F.array(*[F.min(F.col("doc_id").bitwiseXOR(flip)).bitwiseXOR(flip) for flip in flips]))
-    buckets = banded.groupBy("band").agg(centres.alias("centres"), F.count(F.lit(1)).alias("members")).filter("members > 1")
+    flip = F.xxhash64("band")
+    centre = F.min(F.col("doc_id").bitwiseXOR(flip)).bitwiseXOR(flip)
+    buckets = banded.groupBy("band").agg(centre.alias("centre"), F.count(F.lit(1)).alias("members")).filter("members > 1")
     shared = stored(banded.join(buckets.hint("merge"), "band"), "shared-buckets")
     texts = stored(
         docs.select("doc_id", "text").join(shared.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"]), "candidate-texts")
 
     a, b = facts.alias("a"), facts.alias("b")
-    with_centre = shared.select("doc_id", F.explode("centres").alias("centre")).filter("doc_id <> centre").select(
+    with_centre = shared.filter("doc_id <> centre").select(
         F.greatest("doc_id", "centre").alias("node"), F.least("doc_id", "centre").alias("other")).distinct()
     likely = with_centre.join(a, F.col("node") == F.col("a.doc_id")).join(b, F.col("other") == F.col("b.doc_id")).filter(
         _comparable("a", "b", percent, SKETCH_LONGS)).select("node", "other")
     links = stored(confirmed(likely, texts, words, percent), "links")
 
-    roots = components(links).withColumnRenamed("node", "doc_id")
-    pairs = stored(unconnected_pairs(shared, roots, facts, texts, words, percent, seed), "cross-pairs")
-    final = components(links.unionByName(confirmed(pairs, texts, words, percent))).withColumnRenamed("node", "first_id")
+    roots = stored(components(links), "first-components")
+    pairs = stored(unconnected_pairs(shared, roots.withColumnRenamed("node", "doc_id"), facts, texts, words, percent, seed), "cross-pairs")
+    # Links to the roots connect the same documents as all links so far, and are fewer.
+    joined = roots.withColumnRenamed("component", "other").unionByName(confirmed(pairs, texts, words, percent))
+    final = components(joined).withColumnRenamed("node", "first_id")
 
     component = F.coalesce("component", "first_id", "doc_id")
     return sets.select("doc_id", *same_set).join(classes, same_set, "left").join(final, "first_id", "left").select(
