@@ -261,3 +261,40 @@ def genuine_fills(published_trades: DataFrame) -> DataFrame:
     return published_trades.where(
         ~F.col("derived") & (F.col("size") > 0) & F.col("observed_at").isNotNull()
     )
+
+
+def forecast_accuracy(pairs: DataFrame, yes_candles: DataFrame, horizons: list[int]) -> DataFrame:
+    """Brier score of the last price known so many days before resolution, per horizon.
+
+    All horizons come from one pass over the candles of each resolution: one
+    conditional pick per horizon, combined before the shuffle.
+    """
+    def forecast(days: int):
+        latest_first = F.struct((-F.col("observed_at")).alias("a"), (-F.col("released_at")).alias("b"), "price_bar_id", "close")
+        known = F.col("released_at") <= F.col("resolved_at") - 86400 * days
+        return F.min(F.when(known & F.col("observed_at").isNotNull(), latest_first)).getField("close")
+
+    won = C.contains_yes("winning_outcome_label").cast("double").alias("yes_won")
+    bars = yes_candles.select("market_id", "price_bar_id", "observed_at", "released_at", "close")
+    picked = pairs.select("resolution_id", "market_id", "resolved_at", won).join(bars, "market_id").groupBy("resolution_id", "yes_won").agg(
+        F.array(*[F.struct(F.lit(days).alias("horizon_days"), forecast(days).alias("price")) for days in horizons]).alias("forecasts"))
+    made = picked.select("yes_won", F.explode("forecasts").alias("f")).select("yes_won", "f.*").where(F.col("price").isNotNull())
+    scores = made.groupBy("horizon_days").agg(
+        F.count(F.lit(1)).alias("n_forecasts"), F.avg(F.pow(F.col("price") - F.col("yes_won"), 2)).alias("brier"),
+        F.avg("price").alias("avg_price"), F.avg("yes_won").alias("yes_rate"))
+    every = pairs.sparkSession.createDataFrame([(days,) for days in horizons], "horizon_days int")
+    return every.join(scores, "horizon_days", "left").fillna(0, ["n_forecasts"])
+
+
+def trade_candles(tape: DataFrame, outcomes: DataFrame, width: int) -> DataFrame:
+    """Candles of `width` seconds per instrument, and the earliest time each may be used."""
+    end = F.col("observed_at") - F.pmod("observed_at", F.lit(width)) + width
+    order = F.struct("observed_at", "trade_id")
+    bars = tape.groupBy("instrument_id", end.alias("end")).agg(
+        F.max("released_at").alias("last_release"), F.min_by("price", order).alias("open"), F.max("price").alias("high"),
+        F.min("price").alias("low"), F.max_by("price", order).alias("close"), F.sum("size").alias("volume"),
+        F.count(F.lit(1)).alias("trade_count"))
+    legs = outcomes.select("instrument_id", "market_id", F.col("label").alias("outcome_label"))
+    return bars.join(legs, "instrument_id", "left").select(
+        "instrument_id", "market_id", "outcome_label", F.col("end").alias("observed_at"),
+        F.greatest("end", "last_release").alias("released_at"), "open", "high", "low", "close", "volume", "trade_count")

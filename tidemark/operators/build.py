@@ -231,7 +231,7 @@ def dedupe_trades(trades: DataFrame, scope: str = "month") -> DataFrame:
     keyed = trades.withColumn("dedupe_key", dedupe_key(trades))
     groups = ["dedupe_key"]
     if scope == "month":
-        keyed = keyed.withColumn("period", C.period_or_epoch(C.month_of_epoch("observed_at")))
+        keyed = with_trade_month(keyed)
         groups = ["period", "dedupe_key"]
     rest = [c for c in trades.columns if c not in ("received_at", "trade_id")]
     picked = keyed.groupBy(*groups).agg(
@@ -245,6 +245,11 @@ def dedupe_trades(trades: DataFrame, scope: str = "month") -> DataFrame:
     return picked.select(*groups, *[F.col(f"t.{c}").alias(c) for c in trades.columns], "copies")
 
 
+def with_trade_month(trades: DataFrame) -> DataFrame:
+    """Add the UTC month a trade is filed under."""
+    return trades.withColumn("period", C.period_or_epoch(C.month_of_epoch("observed_at")))
+
+
 def label_derived(trades: DataFrame, prefix: str = DERIVED_PREFIX,
                   method: str = DERIVATION_METHOD) -> DataFrame:
     """Flag synthetic price marks by the external id prefix (case-sensitive)."""
@@ -352,8 +357,15 @@ def build_trades(trades: DataFrame, outcomes: DataFrame, instrument_ids: DataFra
     Trades of unknown instruments are kept with NULL market and label.
     """
     deduped = dedupe_trades(trades, scope="month").drop("dedupe_key", "copies")
+    return published_trades(deduped, outcomes, instrument_ids, venue, license, prefix, method)
+
+
+def published_trades(trades: DataFrame, outcomes: DataFrame, instrument_ids: DataFrame,
+                     venue: str = DEFAULT_VENUE, license: dict | None = None,
+                     prefix: str = DERIVED_PREFIX, method: str = DERIVATION_METHOD) -> DataFrame:
+    """Trades with a period, enriched with market, label and ids, as published."""
     legs = outcomes.select("instrument_id", "market_id", F.col("label").alias("outcome_label"))
-    out = deduped.join(legs, "instrument_id", "left")
+    out = trades.join(legs, "instrument_id", "left")
     out = with_external_ids(out, instrument_ids, "instrument_id")
     out = stamp_provenance(label_derived(out, prefix, method), venue, license, derived=None)
     return out.select(

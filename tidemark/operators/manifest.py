@@ -51,20 +51,23 @@ def period_of_path(path_col):
     return F.when(y != "", F.concat_ws("-", y, m))
 
 
-def file_inventory(spark: SparkSession, root: str, tables: list[str], count_rows: bool = True) -> DataFrame:
+def file_inventory(spark: SparkSession, root: str, tables: list[str], count_rows: bool = True,
+                   period: str | None = None) -> DataFrame:
     """Per Parquet file of a release: table, period, name, SHA-256, size and row count.
 
     Paths are relative to `root`.  Row counts come from reading the files with
     their declared schema, so every file is counted, including empty ones (0);
     an unreadable file fails the job.  Without `count_rows` the count is NULL
-    and only bytes are read, which is what checking hashes needs.
+    and only bytes are read, which is what checking hashes needs.  With `period`
+    only that month's folder is listed and read.
     """
     from tidemark.schemas import PUBLISHED_SCHEMAS
+    from tidemark.sources.sinks import month_dir
 
     base = root.rstrip("/")
     parts = []
     for table in tables:
-        tdir = f"{base}/{table}"
+        tdir = month_dir(base, table, period) if period else f"{base}/{table}"
         # Files may have changed since this session last listed them.
         spark.catalog.refreshByPath(tdir)
         files = (
@@ -242,6 +245,13 @@ def manifest_folders(spark: SparkSession, root: str, tables: list[str] | None =
     return spark.createDataFrame(found, "folder string")
 
 
+def listed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files that the manifests under `root` list, with the columns of an inventory."""
+    manifests = read_manifests(manifest_folders(spark, root), root).where(F.col("m").isNotNull())
+    return manifests.select(F.col("m.table").alias("table_name"), F.col("m.period").alias("period"), F.explode("m.files").alias("f")).select(
+        "f.path", "table_name", "period", "f.sha256", "f.size_bytes", "f.row_count")
+
+
 def verify_manifests(inventory: DataFrame, root: str, tables: list[str] | None = None) -> DataFrame:
     """Check every partition of the inventory against its manifest under `root`.
 

@@ -284,3 +284,27 @@ def instrument_daily_vwap(spark: SparkSession, root: str) -> DataFrame:
     s = _src(spark, root)
     tape = B.build_trades(s.trades, s.prediction_outcomes, s.provider_instrument_ids)
     return A.instrument_daily_vwap(tape)
+
+
+def known_at_trade_tape(spark: SparkSession, root: str, t: int = DEFAULT_AS_OF, venue: str = B.DEFAULT_VENUE, license: dict | None = None,
+                        derived_prefix: str = B.DERIVED_PREFIX, derivation_method: str = B.DERIVATION_METHOD) -> DataFrame:
+    """The published trade tape as known at t, with the number of trades in each trade's month."""
+    s = _src(spark, root)
+    known = A.known_at(s.trades, t)
+    tape = B.build_trades(known, s.prediction_outcomes, s.provider_instrument_ids, venue, license, derived_prefix, derivation_method)
+    # The tape has one row per month and key, so counting the keys needs none of its other columns.
+    keys = B.with_trade_month(known).select("period", B.dedupe_key(known).alias("key")).distinct()
+    return tape.join(keys.groupBy("period").agg(F.count(F.lit(1)).alias("month_trades")), "period").select(*tape.columns, "month_trades")
+
+
+def trade_candles(spark: SparkSession, root: str, width: int = 3600) -> DataFrame:
+    """Hourly candles from the published trade tape, for analyses finer than daily bars."""
+    s = _src(spark, root)
+    return A.trade_candles(B.dedupe_trades(s.trades), s.prediction_outcomes, width)
+
+
+def forecast_accuracy_by_horizon(spark: SparkSession, root: str, horizons: tuple[int, ...] = (1, 7, 30, 90)) -> DataFrame:
+    """How accurate prices were so many days before resolution, using only prices released by then."""
+    s = _src(spark, root)
+    pairs = A.resolved_binary(s.prediction_markets, s.resolutions, s.prediction_outcomes, require_label=True)
+    return A.forecast_accuracy(pairs, B.yes_leg(B.candles(s.price_bars, s.prediction_outcomes)), list(horizons))

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tidemark.functions import columns as C
 from tidemark.operators import build as B
 from tidemark.operators import manifest as M
-from tidemark.schemas import PUBLISHED_TABLES
+from tidemark.schemas import PUBLISHED_SCHEMAS, PUBLISHED_TABLES
 from tidemark.session import configure, fresh_work_dir
 from tidemark.sources import sinks
-from tidemark.sources.tables import Sources
+from tidemark.sources.tables import Sources, sources_at
 
 SECRET_FRAGMENT_CONF = "spark.tidemark.secretFragment"
 
@@ -71,34 +71,31 @@ def _in_month(col: str, period: str):
 
 def sliced_sources(s: Sources, table: str, period: str) -> Sources:
     """Sources whose fact table is pre-filtered to one month, so the scan prunes row groups."""
-    sliced = Sources(s.spark, s.root)
     if table == "candles_1d":
-        sliced._cache["price_bars"] = s.price_bars.where(_in_month("observed_at", period))
-    elif table == "trades":
-        sliced._cache["trades"] = s.trades.where(_in_month("observed_at", period))
-    elif table == "resolutions":
-        sliced._cache["resolutions"] = s.resolutions.where(_in_month("resolved_at", period))
-    elif table in ("markets", "outcomes") and period != C.EPOCH_MONTH:
-        # An offset moves an instant by less than a day, so a market filed under
-        # this month has creation text in this month or an adjacent one.
-        y, m = int(period[:4]), int(period[5:7])
-        months = [(y - (m == 1), 12 if m == 1 else m - 1), (y, m), (y + (m == 12), 1 if m == 12 else m + 1)]
-        text = F.col("created_at")
-        near = F.lit(False)
-        for yy, mm in months:
-            near = near | text.startswith(f"{yy:04d}-{mm:02d}")
-        sliced._cache["prediction_markets"] = s.prediction_markets.where(near)
-    return sliced
-
-
-def publish_table(spark: SparkSession, source_root: str, out_root: str, table: str,
+        return s.replaced(price_bars=s.price_bars.where(_in_month("observed_at", period)))
+    if table == "trades":
+        return s.replaced(trades=s.trades.where(_in_month("observed_at", period)))
+    if table == "resolutions":
+        return s.replaced(resolutions=s.resolutions.where(_in_month("resolved_at", period)))
+    if period == C.EPOCH_MONTH:
+        return s
+    # An offset moves an instant by less than a day, so a market filed under
+    # this month has creation text in this month or an adjacent one.
+    y, m = int(period[:4]), int(period[5:7])
+    near = F.lit(False)
+    for yy, mm in [(y - (m == 1), 12 if m == 1 else m - 1), (y, m), (y + (m == 12), 1 if m == 12 else m + 1)]:
+        near = near | F.col("created_at").startswith(f"{yy:04d}-{mm:02d}")
+    return s.replaced(prediction_markets=s.prediction_markets.where(near))
+
+
+def publish_table(spark: SparkSession, source_root: str | Sources, out_root: str, table: str,
                   done: list[str] | None = None, overwrite: bool = False,
                   venue: str = B.DEFAULT_VENUE, license: dict | None = None,
                   secret_fragment: str | None = None, period: str | None = None,
                   derived_prefix: str = B.DERIVED_PREFIX, derivation_method: str = B.DERIVATION_METHOD) -> DataFrame:
     """Build and write one table; returns (period, row_count) of the months written."""
     configure(spark)
-    s = Sources(spark, source_root)
+    s = sources_at(spark, source_root)
     if period is not None:
         s = sliced_sources(s, table, period)
     rows = build_table(s, table, venue, license, derived_prefix, derivation_method)
@@ -109,29 +106,38 @@ def publish_table(spark: SparkSession, source_root: str, out_root: str, table: s
                                secret_fragment=fragment)
 
 
+def release_record(out_root: str) -> str:
+    """Where a sealed release states its id."""
+    return f"{out_root.rstrip('/')}/release"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def _refusals(out_root: str) -> str:
     return f"{out_root.rstrip('/')}/_refused"
 
 
-def guard_release(spark: SparkSession, root: str, out_root: str, tables: list[str], fragment: str | None) -> None:
+def guard_release(spark: SparkSession, root: str | Sources, out_root: str, tables: list[str], fragment: str | None) -> None:
     """Refuse a release before any table is written if any row of any table holds the secret fragment.
 
     The refusal is recorded under the release, so that a later run cannot
     publish the rows by leaving the guard out.
     """
     if not fragment:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_refusals(out_root))
-        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        if path_exists(spark, _refusals(out_root)):
             raise sinks.SecretFound("an earlier run was refused; publish with the secret guard set")
         return
-    s = Sources(spark, root)
+    s = sources_at(spark, root)
     hits = [t for t in tables if not (rows := build_table(s, t)).where(sinks.secret_hit(rows, fragment)).isEmpty()]
     if hits:
         spark.createDataFrame([(t,) for t in hits], "table_name string").coalesce(1).write.mode("overwrite").json(_refusals(out_root))
         raise sinks.SecretFound(f"{', '.join(hits)}: a row holds the secret fragment; nothing was written")
 
 
-def publish_tables(spark: SparkSession, root: str, out_root: str, done: list[tuple[str, str]] | None = None,
+def publish_tables(spark: SparkSession, root: str | Sources, out_root: str, done: list[tuple[str, str]] | None = None,
                    venue: str = B.DEFAULT_VENUE, license: dict | None = None,
                    secret_fragment: str | None = None,
                    tables: list[str] | None = None, derived_prefix: str = B.DERIVED_PREFIX,
@@ -192,16 +198,31 @@ def seal_release(spark: SparkSession, out_root: str, tables: list[str] | None =
                  venue: str = B.DEFAULT_VENUE, license: dict | None = None) -> DataFrame:
     """Inventory the written files, write one manifest per month and return the manifests."""
     tables = list(PUBLISHED_TABLES) if tables is None else tables
-    inventory = M.file_inventory(spark, out_root, tables).cache()
-    manifests = M.partition_manifests(inventory, venue, license).cache()
+    # A written inventory hashes each file once, and stays as it is when a month is refreshed later.
+    hashed = fresh_work_dir(spark, "file-inventory")
+    M.file_inventory(spark, out_root, tables).write.parquet(hashed)
+    inventory = spark.read.parquet(hashed)
+    manifests = M.partition_manifests(inventory, venue, license)
     written = M.write_manifests(manifests, out_root).count()
     if written != manifests.count():
         raise RuntimeError("not every partition manifest was written")
-    M.release_snapshot(inventory).coalesce(1).write.mode("overwrite").json(f"{out_root.rstrip('/')}/release")
+    M.release_snapshot(inventory).coalesce(1).write.mode("overwrite").json(release_record(out_root))
     return manifests
 
 
-def publish_release(spark: SparkSession, root: str, out_root: str | None = None,
+def reseal_month(spark: SparkSession, out_root: str, table: str, period: str,
+                 venue: str = B.DEFAULT_VENUE, license: dict | None = None) -> None:
+    """After a month has changed, write its manifest anew and record the new release id.
+
+    Only that month's files are hashed; the manifests have the hashes of all others.
+    """
+    if path_exists(spark, sinks.month_dir(out_root, table, period)):
+        files = M.file_inventory(spark, out_root, [table], period=period)
+        M.write_manifests(M.partition_manifests(files, venue, license), out_root).count()
+    M.release_snapshot(M.listed_files(spark, out_root)).coalesce(1).write.mode("overwrite").json(release_record(out_root))
+
+
+def publish_release(spark: SparkSession, root: str | Sources, out_root: str | None = None,
                     done: list[tuple[str, str]] | None = None, venue: str = B.DEFAULT_VENUE,
                     license: dict | None = None, secret_fragment: str | None = None,
                     derived_prefix: str = B.DERIVED_PREFIX, derivation_method: str = B.DERIVATION_METHOD) -> DataFrame:
@@ -240,10 +261,20 @@ def resume_publish(spark: SparkSession, root: str, done: list[tuple[str, str]] |
 def month_slice(spark: SparkSession, root: str, table_name: str = "candles_1d",
                 period: str = "2025-12", out_root: str | None = None,
                 overwrite: bool = False) -> DataFrame:
-    """Publish or refresh one month of one table; the fact scan is pruned to that month."""
+    """Publish or refresh one month of one table; the fact scan is pruned to that month.
+
+    An overwritten month that has no rows any more is left with an empty file,
+    and a release that was sealed is sealed again.
+    """
     configure(spark)
     out_root = out_root or fresh_work_dir(spark, "slice")
     written = publish_table(spark, root, out_root, table_name, period=period, overwrite=overwrite)
+    if overwrite:
+        month = sinks.month_dir(out_root, table_name, period)
+        if written.isEmpty() and path_exists(spark, month):
+            spark.createDataFrame([], PUBLISHED_SCHEMAS[table_name]).coalesce(1).write.mode("overwrite").parquet(month)
+        if path_exists(spark, release_record(out_root)):
+            reseal_month(spark, out_root, table_name, period)
     return written.select(F.lit(table_name).alias("table_name"), "period", "row_count")
 
 

@@ -10,7 +10,7 @@ set; afterwards the written months are counted back from the files and must
 add up to what the write saw.
 
 A month counts as completed only when its completion record exists; the record
-is appended after the month's data has committed and its read-back count has
+is written after the month's data has committed and its read-back count has
 been checked.  A resumed run skips completed months and never tops them up; a
 failed partition raises.
 """
@@ -43,10 +43,19 @@ def table_dir(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
+def month_dir(root: str, table: str, period: str) -> str:
+    return f"{table_dir(root, table)}/year={period[:4]}/month={period[5:]}"
+
+
 def completed_dir(root: str) -> str:
     return f"{root.rstrip('/')}/{COMPLETED_DIR}"
 
 
+def record_dir(root: str, table: str, period: str) -> str:
+    """Folder of a month's completion record."""
+    return f"{completed_dir(root)}/{table}/period={period}"
+
+
 def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
@@ -75,7 +84,7 @@ def guard_secrets(df: DataFrame, fragment: str | None) -> DataFrame:
 
 def completed_periods(spark: SparkSession, root: str, table: str) -> DataFrame:
     """(period, row_count) of every completed month of a table, empty if none."""
-    schema = "table_name string, period string, row_count bigint, committed_at string"
+    schema = "table_name string, row_count bigint, committed_at string, period string"
     try:
         done = spark.read.schema(schema).parquet(f"{completed_dir(root)}/{table}")
     except AnalysisException as err:
@@ -86,11 +95,12 @@ def completed_periods(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def _record_completion(spark: SparkSession, root: str, table: str, counts: DataFrame) -> None:
-    """Append completion records; each table has its own folder, so tables can commit concurrently."""
+    """Write one record per month, in place of an earlier one; tables can commit concurrently."""
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
     counts.select(
         F.lit(table).alias("table_name"), "period", "row_count", F.lit(now).alias("committed_at")
-    ).coalesce(1).write.mode("append").parquet(f"{completed_dir(root)}/{table}")
+    ).coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(
+        f"{completed_dir(root)}/{table}")
 
 
 def read_written(spark: SparkSession, root: str, table: str, first_period: str | None = None,

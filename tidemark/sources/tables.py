@@ -48,6 +48,22 @@ class Sources:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def replaced(self, **tables: DataFrame) -> Sources:
+        """The same tables, with some of them replaced."""
+        other = Sources(self.spark, self.root)
+        other._cache = self._cache | tables
+        return other
+
+    def received_by(self, t: int) -> Sources:
+        """The tables as they had arrived at time t; those without arrival times are whole."""
+        facts = ("price_bars", "resolutions", "trades")
+        return self.replaced(**{name: self.table(name).where(F.col("received_at") <= t) for name in facts})
+
+
+def sources_at(spark: SparkSession, root: str | Sources) -> Sources:
+    """The upstream tables under a folder, or those given."""
+    return root if isinstance(root, Sources) else Sources(spark, root)
+
 
 def table_row_counts(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:
     """Register each table as a SQL view and count its rows.
