@@ -694,6 +694,34 @@ WHERE NOT coalesce(starts_with(external_trade_id, 'mark-'), false) AND size > 0
 GROUP BY 1, 2
 """
 
+TRADE_CANDLES = f"""
+WITH placed AS (SELECT t.*, observed_at - observed_at % 3600 + 3600 AS bar_end FROM {_MONTHLY_DEDUPED_TRADES} t)
+SELECT p.instrument_id, o.market_id, o.label AS outcome_label, bar_end AS observed_at,
+       greatest(bar_end, max(p.released_at)) AS released_at,
+       first(price ORDER BY p.observed_at, trade_id) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY p.observed_at, trade_id) AS close, sum(size) AS volume, count(*) AS trade_count
+FROM placed p LEFT JOIN prediction_outcomes o ON o.instrument_id = p.instrument_id
+GROUP BY p.instrument_id, o.market_id, o.label, bar_end
+"""
+
+FORECAST_ACCURACY_BY_HORIZON = f"""
+WITH pairs AS (
+  SELECT r.resolution_id, r.market_id, r.resolved_at, CAST(contains(lower(w.label), 'yes') AS INT) AS yes_won
+  FROM resolutions r JOIN prediction_markets m ON m.market_id = r.market_id AND m.market_kind = 'binary'
+  JOIN prediction_outcomes w ON w.instrument_id = r.winning_outcome_instrument_id
+), horizons AS (SELECT unnest([1, 7, 30, 90]) AS days), known AS (
+  SELECT h.days, p.yes_won, b.close, row_number() OVER (
+    PARTITION BY h.days, p.resolution_id ORDER BY b.observed_at DESC, b.released_at DESC, b.price_bar_id) AS n
+  FROM pairs p CROSS JOIN horizons h JOIN {_candles()} b
+    ON b.market_id = p.market_id AND contains(lower(b.label), 'yes') AND b.observed_at IS NOT NULL
+    AND b.released_at <= p.resolved_at - 86400 * h.days
+)
+SELECT h.days AS horizon_days, count(k.close) AS n_forecasts, avg((k.close - k.yes_won) ** 2) AS brier,
+       avg(k.close) AS avg_price, avg(k.yes_won) AS yes_rate
+FROM horizons h LEFT JOIN known k ON k.days = h.days AND k.n = 1 GROUP BY h.days
+"""
+
+
 def _json_kinds(name: str, dtype: str) -> str:
     from tidemark.schemas import JSON_COLUMN_TYPES
 
@@ -922,6 +950,8 @@ REFERENCE_SQL = {
     "resume_publish": RESUME_PUBLISH,
     "verify_written_release": VERIFY_WRITTEN_RELEASE,
     "instrument_daily_vwap": INSTRUMENT_DAILY_VWAP,
+    "trade_candles": TRADE_CANDLES,
+    "forecast_accuracy_by_horizon": FORECAST_ACCURACY_BY_HORIZON,
     "convert_staged_lines": CONVERT_STAGED_LINES,
     "publish_outcomes": PUBLISH_OUTCOMES,
     "publish_resolutions": PUBLISH_RESOLUTIONS,
