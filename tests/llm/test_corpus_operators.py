@@ -18,7 +18,7 @@ from tidemark.llm.near_copies import near_copies
 from tidemark.llm.neighbours import nearest
 from tidemark.llm.packing import pack, packed_pieces
 from tidemark.llm.quality import quality_scores
-from tidemark.llm.similar_lines import repeated_lines, without_repeated_lines
+from tidemark.llm.similar_lines import one_word_apart, repeated_lines, without_repeated_lines
 from tidemark.llm.token_files import LONGEST_CODE, code_lengths, read_token_files, write_token_files
 from tidemark.llm.tokens import read_tokenizer
 from tidemark.llm.toxicity import toxicity_scores
@@ -161,6 +161,23 @@ def test_similar_lines_match_all_pairs(docs, empty):
     assert repeated_lines(empty).count() == 0
 
 
+def test_lines_with_a_moved_word_stay(spark):
+    base, row = words(7, 12), ["0"] * 8
+    lines = [base, base[:2] + base[3:9] + [base[2]] + base[9:], base[:5] + base[6:], base[1:], base[:4] + ["changed"] + base[5:]]
+    lines += [row[:i] + ["1"] + row[i:] for i in (1, 3, 5)]
+    expected = {i for i, a in enumerate(lines) if any(word_distance_at_most_one(a, b) for b in lines[:i])}
+    table = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id for r in repeated_lines(table).collect()} == expected == {2, 3, 4}
+
+
+def test_pairs_of_lines_are_confirmed_on_their_words():
+    line = words(8, 9)
+    for i in range(9):
+        left_out, replaced = line[:i] + line[i + 1:], line[:i] + ["new"] + line[i + 1:]
+        assert all(one_word_apart(a, b) and one_word_apart(b, a) for a, b in [(line, left_out), (line, replaced)])
+        assert not one_word_apart(left_out, replaced[::-1]) and not one_word_apart(line[1:] + line[:1], line)
+
+
 @pytest.fixture(scope="module")
 def tokenizers():
     folder = os.environ.get("TOKENIZER_DIR")

@@ -8,10 +8,11 @@ must be equal.
 The join is over deletion neighbourhoods.  Every line emits itself and all its
 variants with one word left out, as hashed keys.  A replaced word shows as equal
 variants with the same word number, an inserted word as a variant that equals a
-whole line, so equal keys of these two kinds prove the edit distance, and the
-earliest line of each key is a grouped minimum that needs no pairs.  Most lines
-have no near line at all: one edit leaves the first or the second half of a line
-as it was, so only lines that share a half emit their variants.
+whole line; two variants that are equal but lack words at different places say
+nothing, as with a moved word.  The earliest line of each key is a grouped minimum,
+so a line meets one other line a key at most, and these pairs are confirmed on
+their words.  Most lines have no near line at all: one edit leaves the first or the
+second half of a line as it was, so only lines that share a half emit their variants.
 
 Null texts and lines without words have nothing to compare; such lines stay.
 Rows are told apart by ``doc_id``, which must not be null or repeat.
@@ -32,7 +33,11 @@ from tidemark.llm.worktables import stored
 LEAST_WORDS = 8
 HALVES = ("first_half", "second_half", "first_shorter", "second_shorter")
 LINES = "doc_id long, line_no int, words int, whole long, " + ", ".join(f"{h} long" for h in HALVES)
-VARIANTS = "doc_id long, line_no int, key long, is_whole boolean"
+VARIANTS = "doc_id long, line_no int, key long, kind byte"
+#: Kinds of keys: without a word, at its number; without a word, to meet whole lines; a whole line.
+NUMBERED, SHORTENED, WHOLE = range(3)
+PLACE = "struct<doc_id: long, line_no: int>"
+PAIRS = f"first {PLACE}, similar {PLACE}"
 REPLACED, INSERTED = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 
@@ -77,10 +82,26 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             replaced = mixed(without + mixed((word - start[line]).astype(np.uint64) + REPLACED))
             keys = np.concatenate([replaced, mixed(without + INSERTED), mixed(sequences.run(start, end) + INSERTED)])
             row = pa.array(np.concatenate([line, line, np.arange(len(part))]))
-            whole = np.arange(len(keys)) >= 2 * len(line)
+            kind = np.repeat(np.array([NUMBERED, SHORTENED, WHOLE], np.int8), [len(line), len(line), len(part)])
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(row), part.column("line_no").take(row), pa.array(keys.view(np.int64)), pa.array(whole)],
-                names=["doc_id", "line_no", "key", "is_whole"])
+                [part.column("doc_id").take(row), part.column("line_no").take(row), pa.array(keys.view(np.int64)), pa.array(kind)],
+                names=["doc_id", "line_no", "key", "kind"])
+
+
+def one_word_apart(a: list[bytes], b: list[bytes]) -> bool:
+    """Whether one word replaced, inserted or left out turns ``a`` into ``b``; also true if they are equal."""
+    if abs(len(a) - len(b)) > 1:
+        return False
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    return a[same + (len(a) >= len(b)):] == b[same + (len(b) >= len(a)):]
+
+
+def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose words are one edit apart."""
+    for batch in batches:
+        lines = ([line.encode().lower().split() for line in batch.column(c).to_pylist()] for c in ("line", "similar_line"))
+        near = pa.array([one_word_apart(a, b) for a, b in zip(*lines)], pa.bool_())
+        yield batch.select(["first", "similar"]).filter(near)
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
@@ -88,6 +109,14 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
+def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``doc_id``, ``line_no`` and ``line`` of the lines at ``places``."""
+    wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
+    return docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").select(
+        "doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).filter(
+        F.array_contains("wanted", F.col("line_no"))).select("doc_id", "line_no", "line")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines to leave out: ``doc_id``, ``line_no``, and the earliest similar line, ``first_doc_id`` and ``first_line_no``."""
     place = F.struct("doc_id", "line_no")
@@ -98,18 +127,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     halves = firsts.filter(F.col("words") >= LEAST_WORDS).select("first", F.explode(F.array(*HALVES)).alias("half"))
     # The hints keep one plan at every size: neither side of these joins has a bound.
     common = halves.groupBy("half").count().filter("count > 1").select("half").hint("merge")
-    wanted = halves.join(common, "half").select("first.*").distinct().groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
-    near = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").select(
-        "doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).filter(F.array_contains("wanted", F.col("line_no")))
-    variants = stored(near.select("doc_id", "line_no", "line").mapInArrow(_variants, VARIANTS), "line-variants")
+    near = _lines_at(docs, halves.join(common, "half").select("first.*").distinct())
+    variants = stored(near.mapInArrow(_variants, VARIANTS), "line-variants")
 
-    # A variant meets other lines' variants only under its word number, and whole lines under their own key.
     earliest = variants.groupBy("key").agg(
-        F.min(place).alias("any"), F.min(F.when(F.col("is_whole"), place)).alias("whole_line"),
-        F.max("is_whole").alias("has_whole"), F.count(F.lit(1)).alias("lines")).filter("lines > 1")
-    nearest = variants.join(earliest.hint("merge"), "key").select(
-        place.alias("first"), F.when(F.col("has_whole") & ~F.col("is_whole"), F.col("whole_line")).otherwise(F.col("any")).alias("similar"))
-    found = nearest.groupBy("first").agg(F.min("similar").alias("similar")).filter("similar < first")
+        F.min(place).alias("any"), F.min(F.when(F.col("kind") == WHOLE, place)).alias("whole_line"), F.count(F.lit(1)).alias("lines")).filter("lines > 1")
+    pairs = stored(variants.join(earliest.hint("merge"), "key").select(
+        place.alias("first"), F.when(F.col("kind") == SHORTENED, F.col("whole_line")).otherwise(F.col("any")).alias("similar")).filter(
+        "similar < first").distinct(), "line-pairs")
+    compared = stored(_lines_at(docs, pairs.select(F.explode(F.array("first", "similar")).alias("place")).select("place.*")), "compared-lines")
+    found = pairs.join(compared.select(place.alias("first"), "line").hint("merge"), "first").join(
+        compared.select(place.alias("similar"), F.col("line").alias("similar_line")).hint("merge"), "similar").mapInArrow(
+        _confirmed, PAIRS).groupBy("first").agg(F.min("similar").alias("similar"))
     origins = firsts.select("whole", "first").join(found, "first", "left").select("whole", F.coalesce("similar", "first").alias("origin"))
     return lines.select("doc_id", "line_no", "whole").join(origins.hint("merge"), "whole").filter(place > F.col("origin")).select(
         "doc_id", "line_no", F.col("origin.doc_id").alias("first_doc_id"), F.col("origin.line_no").alias("first_line_no"))
