@@ -123,23 +123,41 @@ def test_near_copies_match_all_pairs(docs, empty):
     assert near_copies(empty).count() == 0
 
 
-def test_repeated_strings_match_brute_force(spark, docs, empty):
-    passage = " ".join(words(5, 130))
-    extra = [(500 + i, " ".join(words(50 + i, 40)) + passage[i * 7:] + " ".join(words(90 + i, 30)), "a", 1, "") for i in range(6)]
-    texts = {r[0]: (r[1] or "").encode() for r in corpus() + extra}
-    n = spans.LENGTH
+def without_repeats(texts: dict[int, bytes]) -> dict[int, tuple]:
+    n, expected = spans.LENGTH, {}
     seen = Counter(t[i:i + n] for t in texts.values() for i in range(len(t) - n + 1))
-    expected = {}
     for doc_id, text in texts.items():
         gone = {j for i in range(len(text) - n + 1) if seen[text[i:i + n]] > 1 for j in range(i, i + n)}
         kept = bytes(b for j, b in enumerate(text) if j not in gone)
         expected[doc_id] = (len(text), len(gone), sum(j - 1 not in gone for j in gone), kept)
+    return expected
+
+
+def test_repeated_strings_match_brute_force(spark, docs, empty):
+    passage = " ".join(words(5, 130))
+    extra = [(500 + i, " ".join(words(50 + i, 40)) + passage[i * 7:] + " ".join(words(90 + i, 30)), "a", 1, "") for i in range(6)]
+    texts = {r[0]: (r[1] or "").encode() for r in corpus() + extra}
     table = docs.unionByName(spark.createDataFrame(extra, SCHEMA))
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in spans.without_repeated_spans(table).collect()}
-    assert found == expected
+    assert found == without_repeats(texts)
     assert spans.without_repeated_spans(empty).count() == 0
 
 
+def test_a_passage_in_very_many_texts_is_not_sorted_in_one_task(spark, monkeypatch):
+    sort_aligned, passage = spans._repeated_parts, " ".join(words(6, 110))[:420]
+
+    def sort_few(group):
+        if len(group) > 2000:
+            raise MemoryError(f"{len(group)} stretches in one task")
+        return sort_aligned(group)
+
+    monkeypatch.setattr(spans, "_repeated_parts", sort_few)
+    texts = {i: f"{i * 7919 % 10007:05d} {passage} {i * 104729 % 10009:05d}".encode() for i in range(2200)}
+    table = spark.createDataFrame([(i, t.decode()) for i, t in texts.items()], "doc_id long, text string")
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in spans.without_repeated_spans(table).collect()}
+    assert found == without_repeats(texts)
+
+
 def word_distance_at_most_one(a: list[bytes], b: list[bytes]) -> bool:
     if len(a) > len(b):
         a, b = b, a

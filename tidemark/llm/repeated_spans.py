@@ -14,6 +14,10 @@ symbol before every suffix, which keeps the collection in suffix order with one
 stable distribution by symbol, and updates the common prefixes of neighbours.  A
 string is repeated if it shares ``LENGTH`` bytes with a neighbour.
 
+This sorting takes place in memory.  An anchor in a passage that very many texts
+hold, each with other text around it, has too many stretches for that: their strings
+are counted by hash instead, which spreads over tasks.
+
 Null texts count as empty.  Texts shorter than ``LENGTH`` lose nothing.  Rows are
 told apart by ``doc_id``, which must not be null or repeat.
 """
@@ -24,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.shingles import BYTE_VALUES, Powers, mixed, slices, text_buffers
@@ -34,6 +38,8 @@ LENGTH, ANCHOR = 400, 200
 CHOICES = LENGTH - ANCHOR + 1
 PLACE_BITS = np.uint64((1 << 31) - 1)
 COLLECTION_ROWS = 20_000
+#: Anchors with more distinct stretches have their strings counted.
+MOST_ALIGNED = 2_000
 STRETCHES = "anchor long, stretch long, doc_id long, low int, high int, at int"
 #: Case matters here, unlike in word hashes.
 EXACT_VALUES = BYTE_VALUES.copy()
@@ -94,8 +100,8 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bounds = zip(wanted.field("low").to_pylist(), wanted.field("high").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [wanted.field("anchor"), pa.array([doc_id.as_py()] * len(wanted), pa.int64()), wanted.field("low"), wanted.field("high"),
-                 wanted.field("at"), pa.array([data[a:b + LENGTH] for a, b in bounds], pa.binary())],
-                names=["anchor", "doc_id", "low", "high", "at", "content"])
+                 wanted.field("at"), wanted.field("crowded"), pa.array([data[a:b + LENGTH] for a, b in bounds], pa.binary())],
+                names=["anchor", "doc_id", "low", "high", "at", "crowded", "content"])
 
 
 def repeated_starts(columns: np.ndarray) -> np.ndarray:
@@ -137,6 +143,17 @@ def _repeated_parts(group: pa.Table) -> pa.Table:
                      "end": pa.array(last + shift + LENGTH, pa.int64())})
 
 
+def _counted_parts(contents: DataFrame) -> DataFrame:
+    """Runs of repeated strings among distinct stretches, by the number of stretches that hold each string."""
+    strings = contents.select("doc_id", "at", "low", "content", F.explode(F.sequence("low", "high")).alias("start")).select(
+        "doc_id", "at", "start", F.unhex(F.sha2(F.substring("content", F.col("start") - F.col("low") + 1, F.lit(LENGTH)), 256)).alias("string"))
+    repeated = strings.groupBy("string").count().filter("count > 1").select("string")
+    # Starts that follow each other are equally far from their rank.
+    rank = F.row_number().over(Window.partitionBy("doc_id", "at").orderBy("start"))
+    return strings.join(repeated.hint("merge"), "string").withColumn("run", F.col("start") - rank).groupBy("doc_id", "at", "run").agg(
+        F.min("start").cast("long").alias("start"), (F.max("start") + LENGTH).cast("long").alias("end")).select("doc_id", "start", "end")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start``, ``end``: byte ranges that repeated strings cover; ranges can overlap."""
     every = stored(docs.select("doc_id", "text").mapInArrow(_stretches, STRETCHES), "text-stretches")
@@ -148,15 +165,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     whole = candidates.join(kinds.filter("copies > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select(
         "doc_id", F.col("low").cast("long").alias("start"), (F.col("high") + LENGTH).cast("long").alias("end"))
 
-    mixed_anchors = kinds.groupBy("anchor").count().filter("count > 1").select("anchor")
-    compared = kinds.join(mixed_anchors, "anchor").select("anchor", "one.*")
-    wanted = compared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "low", "high", "at")).alias("wanted"))
+    mixed_anchors = kinds.groupBy("anchor").count().filter("count > 1").select("anchor", (F.col("count") > MOST_ALIGNED).alias("crowded"))
+    compared = kinds.join(mixed_anchors, "anchor").select("anchor", "crowded", "one.*")
+    wanted = compared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "low", "high", "at", "crowded")).alias("wanted"))
     contents = stored(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").mapInArrow(
-        _contents, "anchor long, doc_id long, low int, high int, at int, content binary"), "stretch-contents")
-    collections = contents.count() // COLLECTION_ROWS + 1
-    parts = contents.withColumn("collection", F.pmod(F.xxhash64("anchor"), F.lit(collections))).groupBy("collection").applyInArrow(
+        _contents, "anchor long, doc_id long, low int, high int, at int, crowded boolean, content binary"), "stretch-contents")
+    aligned = contents.filter("not crowded")
+    collections = aligned.count() // COLLECTION_ROWS + 1
+    parts = aligned.withColumn("collection", F.pmod(F.xxhash64("anchor"), F.lit(collections))).groupBy("collection").applyInArrow(
         lambda group: _repeated_parts(group), "doc_id long, start long, end long")
-    return whole.unionByName(parts)
+    return whole.unionByName(parts).unionByName(_counted_parts(contents.filter("crowded")))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
