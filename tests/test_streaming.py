@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -20,6 +21,20 @@ def split_copy(spark, root: str, table: str, parts: int = 5) -> str:
     return f"{out}/{table}"
 
 
+def test_a_large_month_of_the_tape_is_written_by_several_tasks(spark, roots):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    before = {key: spark.conf.get(key) for key in sizes}
+    for key in sizes:
+        spark.conf.set(key, "1k")
+    try:
+        S.stream_trade_dedupe(spark, roots["sf0.01"], out=out)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert max(len(list(month.glob("*.parquet"))) for month in Path(out, "tape").glob("period=*")) > 1
+
+
 def test_trade_dedupe_stream_matches_batch(spark, roots):
     root = roots["odd"]
     folder = split_copy(spark, root, "trades")

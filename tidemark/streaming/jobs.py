@@ -122,7 +122,8 @@ def stream_trade_dedupe(spark: SparkSession, root: str, out: str | None = None,
         "best.received_at", "copies",
     )
     tape = f"{out}/tape"
-    final.repartition("period").write.mode("overwrite").partitionBy("period").parquet(tape)
+    # Large months are split over several tasks.
+    final.hint("rebalance", "period").write.mode("overwrite").partitionBy("period").parquet(tape)
     return spark.read.schema(
         "dedupe_key string, trade_id string, instrument_id string, observed_at bigint, "
         "received_at bigint, copies bigint, period string"
