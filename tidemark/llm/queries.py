@@ -17,8 +17,10 @@ from tidemark.llm.mixing import mix_report
 from tidemark.llm.near_copies import near_copies as group_near_copies
 from tidemark.llm.neighbours import nearest
 from tidemark.llm.packing import packed_pieces
+from tidemark.llm.phrases import collocations as mine_collocations
 from tidemark.llm.quality import quality_scores
 from tidemark.llm.repeated_spans import without_repeated_spans
+from tidemark.llm.resampling import resampled
 from tidemark.llm.similar_lines import repeated_lines
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.tokens import read_tokenizer
@@ -88,3 +90,13 @@ def similar_lines(spark: SparkSession, root: str) -> DataFrame:
     return dropped.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("n_dropped"), F.sort_array(F.collect_list("line_no")).alias("dropped_lines"),
         F.sort_array(F.collect_set("first_doc_id")).alias("repeated_doc_ids"))
+
+
+def target_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words resemble those of the table ``benchmark``."""
+    return resampled(table(spark, root, "documents"), table(spark, root, "benchmark"), percent=25, least_words=20, seed=7)
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, of two to five words that occur together 100 times."""
+    return mine_collocations(table(spark, root, "documents"), longest=5, least=100, share=100, top=2000)
