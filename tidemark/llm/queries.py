@@ -17,6 +17,8 @@ from tidemark.llm.mixing import mix_report
 from tidemark.llm.near_copies import near_copies as group_near_copies
 from tidemark.llm.neighbours import nearest
 from tidemark.llm.packing import packed_pieces
+from tidemark.llm.personal_data import KINDS
+from tidemark.llm.personal_data import personal_data as find_personal_data
 from tidemark.llm.phrases import collocations as mine_collocations
 from tidemark.llm.quality import quality_scores
 from tidemark.llm.repeated_spans import without_repeated_spans
@@ -100,3 +102,14 @@ def target_sample(spark: SparkSession, root: str) -> DataFrame:
 def collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 strongest collocations of each language, of two to five words that occur together 100 times."""
     return mine_collocations(table(spark, root, "documents"), longest=5, least=100, share=100, top=2000)
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's e-mail addresses, IP addresses, card and phone numbers: counts, a digest of strict matches, and all spans."""
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: s["base"])
+    counts = [F.size(F.filter(base, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return find_personal_data(table(spark, root, "documents")).select(
+        "doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
