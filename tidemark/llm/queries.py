@@ -109,7 +109,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(spans, kind):
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("spans", lambda s: s["base"])
-    counts = [F.size(F.filter(base, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return find_personal_data(table(spark, root, "documents")).select(
-        "doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+        "doc_id", *[count(base, kind) for kind in KINDS], F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
