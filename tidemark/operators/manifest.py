@@ -12,6 +12,7 @@ starting with '_', so sidecars are written and read by executor tasks through
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,6 +29,8 @@ from tidemark.schemas import LICENSE_TYPE
 MANIFEST_NAME = "_manifest.json"
 NO_FILES = "(no files)"
 MANIFEST_SCHEMA_VERSION = 1
+#: How much of a file is in memory while it is hashed.
+HASHED_BYTES = 8 << 20
 
 FILE_ENTRY = StructType([
     StructField("path", StringType()), StructField("sha256", StringType()),
@@ -51,17 +54,36 @@ def period_of_path(path_col):
     return F.when(y != "", F.concat_ws("-", y, m))
 
 
+def _file_facts(count_rows: bool):
+    def facts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+        from pyarrow import parquet
+
+        for files in batches:
+            hashes, counts = [], []
+            for path in files["path"]:
+                filesystem, name = pafs.FileSystem.from_uri(_uri(path))
+                digest = hashlib.sha256()
+                with filesystem.open_input_stream(name) as stream:
+                    while piece := stream.read(HASHED_BYTES):
+                        digest.update(piece)
+                hashes.append(digest.hexdigest())
+                counts.append(parquet.read_metadata(name, filesystem=filesystem).num_rows if count_rows else None)
+            yield pd.DataFrame({"path": files["path"], "size_bytes": files["length"], "sha256": hashes,
+                                "row_count": pd.array(counts, "Int64")})
+    return facts
+
+
 def file_inventory(spark: SparkSession, root: str, tables: list[str], count_rows: bool = True,
                    period: str | None = None) -> DataFrame:
     """Per Parquet file of a release: table, period, name, SHA-256, size and row count.
 
-    Paths are relative to `root`.  Row counts come from reading the files with
-    their declared schema, so every file is counted, including empty ones (0);
-    an unreadable file fails the job.  Without `count_rows` the count is NULL
-    and only bytes are read, which is what checking hashes needs.  With `period`
-    only that month's folder is listed and read.
+    Paths are relative to `root`.  Files are dealt over tasks and hashed piece by
+    piece, in memory that does not depend on their size; row counts come from
+    their footers.  An unreadable file fails the job.  Without `count_rows` the
+    count is NULL, which is all that checking hashes needs.  With `period` only
+    that month's folder is listed and read.
     """
-    from tidemark.schemas import PUBLISHED_SCHEMAS
     from tidemark.sources.sinks import month_dir
 
     base = root.rstrip("/")
@@ -70,30 +92,19 @@ def file_inventory(spark: SparkSession, root: str, tables: list[str], count_rows
         tdir = month_dir(base, table, period) if period else f"{base}/{table}"
         # Files may have changed since this session last listed them.
         spark.catalog.refreshByPath(tdir)
-        files = (
+        # Only the listing comes from this reader: it would hold each file's content as one value.
+        listed = (
             spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet")
             .load(tdir)
-            .select("path", F.col("length").alias("size_bytes"), F.sha2("content", 256).alias("sha256"))
+            .select("path", "length")
         )
-        if count_rows:
-            reader = spark.read.option("recursiveFileLookup", "true")
-            if table in PUBLISHED_SCHEMAS:
-                reader = reader.schema(PUBLISHED_SCHEMAS[table])
-            counts = (
-                reader.parquet(tdir)
-                .select(F.col("_metadata.file_path").alias("path"))
-                .groupBy("path").agg(F.count(F.lit(1)).alias("row_count"))
-            )
-            files = files.join(counts, "path", "left")
-            rows = F.coalesce("row_count", F.lit(0)).cast("bigint")
-        else:
-            rows = F.lit(None).cast("bigint")
+        files = listed.mapInPandas(_file_facts(count_rows), "path string, size_bytes bigint, sha256 string, row_count bigint")
         inv = files.select(
             F.lit(table).alias("table_name"),
             F.regexp_extract("path", rf"^.*/({table}/(?:year=)?\d{{4}}/(?:month=)?\d{{2}}/[^/]+)$", 1).alias("path"),
-            "sha256", "size_bytes", rows.alias("row_count"),
+            "sha256", "size_bytes", "row_count",
         )
         parts.append(inv)
     out = parts[0]

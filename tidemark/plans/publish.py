@@ -9,15 +9,17 @@ before the write, and all calendar work is UTC.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import columns as C
 from tidemark.operators import build as B
 from tidemark.operators import manifest as M
 from tidemark.schemas import PUBLISHED_SCHEMAS, PUBLISHED_TABLES
-from tidemark.session import configure, fresh_work_dir
+from tidemark.session import configure, fresh_work_dir, path_exists
 from tidemark.sources import sinks
 from tidemark.sources.tables import Sources, sources_at
 
@@ -69,6 +71,11 @@ def _in_month(col: str, period: str):
     return (rng | F.col(col).isNull()) if period == C.EPOCH_MONTH else rng
 
 
+def in_months(col: str, periods: list[str]) -> Column:
+    """Whether epoch seconds lie in one of the months, as ranges that a Parquet scan can skip row groups by."""
+    return reduce(or_, (_in_month(col, period) for period in periods))
+
+
 def sliced_sources(s: Sources, table: str, period: str) -> Sources:
     """Sources whose fact table is pre-filtered to one month, so the scan prunes row groups."""
     if table == "candles_1d":
@@ -111,11 +118,6 @@ def release_record(out_root: str) -> str:
     return f"{out_root.rstrip('/')}/release"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
 def _refusals(out_root: str) -> str:
     return f"{out_root.rstrip('/')}/_refused"
 

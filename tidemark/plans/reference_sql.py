@@ -721,6 +721,55 @@ SELECT h.days AS horizon_days, count(k.close) AS n_forecasts, avg((k.close - k.y
 FROM horizons h LEFT JOIN known k ON k.days = h.days AND k.n = 1 GROUP BY h.days
 """
 
+TRADES_WITH_LAST_BAR = f"""
+SELECT trade_id, instrument_id, observed_at, price, price_bar_id, bar_observed_at, bar_close, price - bar_close AS move FROM (
+  SELECT t.trade_id, t.instrument_id, t.observed_at, t.price, b.price_bar_id, b.observed_at AS bar_observed_at, b.close AS bar_close,
+         row_number() OVER (PARTITION BY t.trade_id
+           ORDER BY b.observed_at DESC NULLS LAST, b.released_at DESC, b.price_bar_id) AS n
+  FROM {_MONTHLY_DEDUPED_TRADES} t LEFT JOIN price_bars b
+    ON b.instrument_id = t.instrument_id AND b.bar_period = '1 day' AND b.observed_at IS NOT NULL AND b.released_at <= t.observed_at
+) x WHERE n = 1
+"""
+
+MOMENTUM_POSITIONS = f"""
+WITH ends AS (SELECT market_id, min(resolved_at) AS resolved_at FROM resolutions GROUP BY market_id),
+candles AS (
+  SELECT c.instrument_id, c.market_id, c.observed_at - 3600 AS start, c.released_at, c.open, c.close, e.resolved_at,
+         row_number() OVER series AS seq, count(*) OVER latest AS n, sum(CAST(c.close AS DECIMAL(26, 17))) OVER latest AS total
+  FROM ({TRADE_CANDLES}) c JOIN prediction_markets m ON m.market_id = c.market_id AND m.market_kind = 'binary'
+  LEFT JOIN ends e ON e.market_id = c.market_id
+  WHERE contains(lower(c.outcome_label), 'yes') AND (e.resolved_at IS NULL OR c.observed_at - 3600 <= e.resolved_at)
+  WINDOW series AS (PARTITION BY c.instrument_id ORDER BY c.observed_at),
+         latest AS (PARTITION BY c.instrument_id ORDER BY c.observed_at ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+), signals AS (SELECT *, n = 14 AND CAST(close AS DECIMAL(26, 17)) * 14 > total AS signal FROM candles),
+held AS (
+  SELECT c.*, coalesce((SELECT arg_max(k.signal, k.start) FROM signals k
+    WHERE k.instrument_id = c.instrument_id AND k.released_at <= c.start), false) AS held FROM signals c
+), runs AS (
+  SELECT *, seq - row_number() OVER (PARTITION BY instrument_id, held ORDER BY seq) AS run FROM held
+), positions AS (
+  SELECT instrument_id, market_id, resolved_at, min(start) AS entry_at, arg_min(open, seq) AS entry_price, max(seq) AS last_seq,
+         arg_max(close, seq) AS last_close
+  FROM runs WHERE held GROUP BY instrument_id, market_id, resolved_at, run
+)
+SELECT p.instrument_id, p.market_id, entry_at, entry_price, coalesce(h.start, p.resolved_at) AS exit_at,
+       CASE WHEN h.seq IS NOT NULL THEN h.open WHEN p.resolved_at IS NOT NULL THEN last_close END AS exit_price,
+       CASE WHEN h.seq IS NOT NULL THEN 'signal' WHEN p.resolved_at IS NOT NULL THEN 'resolved' ELSE 'open' END AS exit_reason,
+       CASE WHEN h.seq IS NOT NULL THEN h.open WHEN p.resolved_at IS NOT NULL THEN last_close END - entry_price AS profit
+FROM positions p LEFT JOIN held h ON h.instrument_id = p.instrument_id AND h.seq = p.last_seq + 1
+"""
+
+RETURN_RISK_BY_CATEGORY = f"""
+WITH daily AS (SELECT *, lag(signal) OVER (PARTITION BY market_id ORDER BY seq) AS before FROM ({BACKTEST_DAILY_RETURNS}) d),
+returns AS (
+  SELECT coalesce(m.category, '(uncategorized)') AS category, d.strat_return AS r
+  FROM daily d JOIN prediction_markets m ON m.market_id = d.market_id WHERE d.before = 1 AND d.strat_return IS NOT NULL
+), grouped AS (SELECT category, count(*) AS n, quantile_cont(r, [0.05, 0.25, 0.5, 0.75, 0.95]) AS q, list_sort(list(r)) AS sorted FROM returns GROUP BY category)
+SELECT category, n AS n_returns, q[1] AS q05, q[2] AS q25, q[3] AS q50, q[4] AS q75, q[5] AS q95,
+       list_avg(sorted[1:CAST(ceil(n / 20) AS BIGINT)]) AS worst_mean
+FROM grouped
+"""
+
 
 def _json_kinds(name: str, dtype: str) -> str:
     from tidemark.schemas import JSON_COLUMN_TYPES
@@ -952,6 +1001,9 @@ REFERENCE_SQL = {
     "instrument_daily_vwap": INSTRUMENT_DAILY_VWAP,
     "trade_candles": TRADE_CANDLES,
     "forecast_accuracy_by_horizon": FORECAST_ACCURACY_BY_HORIZON,
+    "trades_with_last_bar": TRADES_WITH_LAST_BAR,
+    "momentum_positions": MOMENTUM_POSITIONS,
+    "return_risk_by_category": RETURN_RISK_BY_CATEGORY,
     "convert_staged_lines": CONVERT_STAGED_LINES,
     "publish_outcomes": PUBLISH_OUTCOMES,
     "publish_resolutions": PUBLISH_RESOLUTIONS,

@@ -14,12 +14,15 @@ from tidemark.sources import sinks
 from tidemark.sources.tables import Sources
 
 
+def row_digests(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Each row's period and a digest of its columns, with their names, so that NULLs in different columns differ."""
+    return rows.select("period", F.unhex(F.sha2(to_json_text(F.struct(*columns)), 256)).alias("digest"))
+
+
 def release_rows(s: Sources, table: str) -> DataFrame:
     """Per published row: its table, period and a digest of all its columns."""
-    rows = build_table(s, table)
-    # Field names stand in the digested text, so NULLs in different columns differ.
-    digest = F.unhex(F.sha2(to_json_text(F.struct(*[f.name for f in PUBLISHED_SCHEMAS[table].fields])), 256))
-    return rows.select(F.lit(table).alias("table_name"), "period", digest.alias("digest"))
+    digests = row_digests(build_table(s, table), PUBLISHED_SCHEMAS[table].fieldNames())
+    return digests.select(F.lit(table).alias("table_name"), "period", "digest")
 
 
 def release_diff(spark: SparkSession, root: str, t1: int = 1767225600, t2: int = 1769904000) -> DataFrame:

@@ -22,9 +22,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.schemas import EXPORT_ORDER, PUBLISHED_SCHEMAS
+from tidemark.session import path_exists
 
 COMPLETED_DIR = "completed"
 MAX_RECORDS_PER_FILE = 2_000_000
@@ -85,13 +85,10 @@ def guard_secrets(df: DataFrame, fragment: str | None) -> DataFrame:
 def completed_periods(spark: SparkSession, root: str, table: str) -> DataFrame:
     """(period, row_count) of every completed month of a table, empty if none."""
     schema = "table_name string, row_count bigint, committed_at string, period string"
-    try:
-        done = spark.read.schema(schema).parquet(f"{completed_dir(root)}/{table}")
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
+    folder = f"{completed_dir(root)}/{table}"
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], schema).select("period", "row_count")
-    return done.select("period", "row_count")
+    return spark.read.schema(schema).parquet(folder).select("period", "row_count")
 
 
 def _record_completion(spark: SparkSession, root: str, table: str, counts: DataFrame) -> None:
