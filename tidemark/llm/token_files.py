@@ -29,6 +29,8 @@ from tidemark.llm.worktables import stored
 LONGEST_CODE = 16
 CHECKPOINT_IDS = 256
 BLOCK_BYTES = 1 << 19
+#: So much text is encoded at once, and then cut into blocks.
+ENCODED_BYTES = 4 << 20
 RAW_BLOCKS = "part int, start long, doc_ids array<long>, sizes array<long>, ids binary"
 BLOCKS = "start long, doc_ids array<long>, sizes array<long>, checkpoints binary, bits binary"
 
@@ -91,16 +93,17 @@ def decode_bits(bits: np.ndarray, checkpoints: np.ndarray, n: int, symbols: np.n
 
 def _raw_blocks(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder, part, start = word_encoder(definition), TaskContext.get().partitionId(), 0
+    schema = pa.schema({"part": pa.int32(), "start": pa.int64(), "doc_ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64()), "ids": pa.binary()})
     for batch in batches:
-        for a, b in slices(batch.column("text"), BLOCK_BYTES):
+        for a, b in slices(batch.column("text"), ENCODED_BYTES):
             rows = batch.slice(a, b - a)
             ids, begins = with_end_id(*encoder.encode(rows.column("text")), end_id)
-            yield pa.RecordBatch.from_pylist([{
-                "part": part, "start": start, "doc_ids": rows.column("doc_id").to_pylist(),
-                "sizes": np.diff(begins).tolist(), "ids": ids.astype("<u2").tobytes(),
-            }], schema=pa.schema({"part": pa.int32(), "start": pa.int64(), "doc_ids": pa.list_(pa.int64()),
-                                  "sizes": pa.list_(pa.int64()), "ids": pa.binary()}))
-            start += len(ids)
+            for c, d in slices(rows.column("text"), BLOCK_BYTES):
+                block = ids[begins[c]:begins[d]]
+                yield pa.RecordBatch.from_pylist([{
+                    "part": part, "start": start, "doc_ids": rows.column("doc_id").slice(c, d - c).to_pylist(),
+                    "sizes": np.diff(begins[c:d + 1]).tolist(), "ids": block.astype("<u2").tobytes()}], schema=schema)
+                start += len(block)
 
 
 def _id_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

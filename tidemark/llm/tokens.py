@@ -16,13 +16,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tidemark.llm.shingles import SPACES, text_buffers
+from tidemark.llm.shingles import SPACES, Powers, mixed, text_buffers
 
 #: White space outside ASCII, and the separator characters, can join a following run of blanks.
 OTHER_SPACE = r"[\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 #: The first bytes of those characters, and of some others; most texts have none.
 MAYBE_OTHER_SPACE = np.isin(np.arange(256), [0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3])
-REMEMBERED_CHARACTERS = 12_000_000
+#: A remembered word takes about 40 bytes.
+REMEMBERED_WORDS = 1_000_000
+CASED_BYTES = mixed(np.arange(256, 768, dtype=np.uint64)).reshape(2, 256)
 
 
 def read_tokenizer(path: str) -> str:
@@ -31,37 +33,58 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
+def piece_hashes(pieces: pa.Array) -> np.ndarray:
+    """Two 64-bit hashes of every piece of text, case and blanks included."""
+    data, offsets = text_buffers(pieces)
+    Powers.reach(len(data) + 1)
+    sums = np.zeros((2, len(data) + 1), np.uint64)
+    np.cumsum(CASED_BYTES[:, data] * Powers.up[:len(data)], axis=1, out=sums[:, 1:])
+    return mixed((sums[:, offsets[1:]] - sums[:, offsets[:-1]]) * Powers.down[offsets[:-1]])
+
+
 class WordEncoder:
-    """Encodes batches of texts and remembers the ids of the words it has seen."""
+    """Encodes batches of texts and remembers the ids of the words it has seen, by two hashes of each."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.forget()
-
-    def forget(self) -> None:
-        self.places: dict[str, int] = {}
+        self.hashes = np.zeros((2, 0), np.uint64)  # in order of the first hash
+        self.begins, self.sizes, self.used = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, bool)
         self.ids = np.zeros(0, np.uint32)
-        self.begins = np.zeros(1, np.int64)
-        self.characters = 0
 
-    def learn(self, words: list[str]) -> None:
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each word in memory, and whether it is there."""
+        if not len(self.begins):
+            return np.zeros(hashes.shape[1], np.int64), np.zeros(hashes.shape[1], bool)
+        place = np.minimum(np.searchsorted(self.hashes[0], hashes[0]), len(self.begins) - 1)
+        return place, (self.hashes[:, place] == hashes).all(axis=0)
+
+    def learn(self, words: list[str], hashes: np.ndarray) -> None:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
-        self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, flat])
-        self.characters += sum(map(len, words))
+        sizes = np.fromiter(map(len, found), np.int32, len(found))
+        begins = len(self.ids) + np.cumsum(sizes, dtype=np.int64) - sizes
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+        order = np.argsort(np.concatenate([self.hashes[0], hashes[0]]), kind="stable")
+        self.hashes = np.concatenate([self.hashes, hashes], axis=1)[:, order]
+        self.begins, self.sizes = np.concatenate([self.begins, begins])[order], np.concatenate([self.sizes, sizes])[order]
+        self.used = np.concatenate([self.used, np.zeros(len(words), bool)])[order]
+
+    def forget(self) -> None:
+        """Keep only words that have come up again since the last time, if they are not too many."""
+        kept = self.used if self.used.sum() < REMEMBERED_WORDS // 2 else np.zeros(len(self.used), bool)
+        self.hashes, sizes, begins = self.hashes[:, kept], self.sizes[kept], self.begins[kept]
+        ends = np.cumsum(sizes, dtype=np.int64)
+        self.ids = self.ids[np.repeat(begins - ends + sizes, sizes) + np.arange(sizes.sum())]
+        self.begins, self.sizes, self.used = ends - sizes, sizes, np.zeros(len(sizes), bool)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids start, with the end last."""
         data, offsets = text_buffers(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        if self.characters > REMEMBERED_CHARACTERS:
+        if len(self.begins) > REMEMBERED_WORDS:
             self.forget()
         cut = SPACES[data]
         cut[1:] &= ~SPACES[data[:-1]]
@@ -73,14 +96,17 @@ class WordEncoder:
         bounds = np.append(starts, len(data)).astype(np.int64)
         pieces = pa.Array.from_buffers(
             pa.large_utf8(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
-        words = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        missing = [w for w in words if w not in self.places]
-        if missing:
-            self.learn(missing)
-        place = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))[pieces.indices.to_numpy()]
-        sizes = self.begins[place + 1] - self.begins[place]
+        hashes = piece_hashes(pieces.dictionary)
+        place, known = self.find(hashes)
+        self.used[place[known]] = True
+        if not known.all():
+            new = np.flatnonzero(~known)
+            self.learn(pieces.dictionary.take(pa.array(new)).to_pylist(), hashes[:, new])
+            place, _ = self.find(hashes)
+        place = place[pieces.indices.to_numpy()]
+        begins, sizes = self.begins[place], self.sizes[place]
         ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(self.begins[place] - ends + sizes, sizes) + np.arange(ends[-1])]
+        ids = self.ids[np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1])]
         return ids, np.concatenate([[0], ends])[np.searchsorted(starts, offsets)]
 
 
