@@ -114,3 +114,39 @@ def test_coverage_restart_does_not_double_count(spark, roots):
     want = A.monthly_coverage(B.candles(read_source(spark, root, "price_bars"),
                                         read_source(spark, root, "prediction_outcomes")))
     assert first == normalise(want.collect())
+
+
+def test_closed_months_are_merged_once_and_the_tape_equals_the_batch(spark):
+    import os
+    import time
+
+    from builders import T0, table, trade
+    from tidemark.streaming.tape import deduped_tape
+
+    day, folder, out = 86400, tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    months = [[trade(f"t{m}-{i}", "i1", T0 + 31 * m * day + i * day, T0 + 31 * m * day + i * day + 9, f"e{i % 4}", i / 10) for i in range(8)]
+              for m in range(5)]
+    # Copies that arrive a month later, and one that comes when its month has long been closed.
+    months[1].append(trade("copy", "i1", T0 + 2 * day, T0 + 40 * day, "e2", 0.9))
+    taken = [row for rows in months for row in rows]
+    months[4] = months[4] + [trade("late", "i1", T0 + 3 * day, T0 + 150 * day, "late", 0.9)]
+    tapes = []
+    for m, rows in enumerate(months):
+        table(spark, "trades", rows).coalesce(1).write.parquet(f"{folder}/batch{m}")
+        time.sleep(1.1)  # files are taken in modification-time order
+        tapes.append(deduped_tape(spark, f"{folder}/*", out, lateness="20 days", pattern="*.parquet"))
+    want = B.dedupe_trades(table(spark, "trades", taken)).select(*tapes[-1].columns)
+    assert normalise(tapes[-1].collect()) == normalise(want.collect())
+    closed = {str(p): os.stat(p).st_mtime_ns for p in Path(out, "tape").glob("period=*/*.parquet")}
+    assert {Path(p).parent.name for p in closed} >= {"period=2026-01", "period=2026-02"}
+    again = deduped_tape(spark, f"{folder}/*", out, lateness="20 days", pattern="*.parquet")
+    assert normalise(again.collect()) == normalise(want.collect())
+    assert {p: os.stat(p).st_mtime_ns for p in closed} == closed
+
+
+def test_price_jumps_do_not_depend_on_the_batch_split(spark, roots):
+    from tidemark.streaming.tape import stream_price_jumps
+
+    folder = split_copy(spark, roots["sf0.001"], "trades")
+    split = stream_price_jumps(spark, folder, files_per_batch=1, pattern="*.parquet")
+    assert normalise(split.collect()) == normalise(stream_price_jumps(spark, roots["sf0.001"]).collect())

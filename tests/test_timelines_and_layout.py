@@ -21,8 +21,12 @@ from tidemark.operators.timeline import in_blocks, latest_known
 from tidemark.plans import history as H
 from tidemark.plans import layout_jobs as L
 from tidemark.plans import publish as P
+from tidemark.plans.analytics_jobs import forecast_accuracy_by_horizon
+from tidemark.plans.convert import recover_rejected_lines
+from tidemark.plans.tape_jobs import walk_forward_forecasts
 from tidemark.schemas import PUBLISHED_SCHEMAS, PUBLISHED_TABLES, SOURCE_TABLES
 from tidemark.sources import clustered
+from tidemark.sources.sinks import read_written
 from tidemark.sources.tables import Sources
 
 
@@ -195,3 +199,46 @@ def test_spans_of_months_count_each_market_once(spark):
     store_summaries(spark.createDataFrame(february, "market_id string, observed_at bigint"), path)
     check([x for x in rows if not x[1] or not T0 + 31 * DAY <= x[1] < T0 + 59 * DAY] + february)
     assert set(glob.glob(f"{path}/month=2026-0[134]/*.parquet")) == files and Counter(m for m, _ in february)["new"]
+
+
+def test_forecasts_learn_only_from_the_past(spark, roots):
+    rows = [r.asDict() for r in walk_forward_forecasts(spark, roots["sf0.01"], bins=5, prior=10.0).collect()]
+    released = {r.resolution_id: r.released_at for r in Sources(spark, roots["sf0.01"]).resolutions.collect()}
+
+    def month(t: int) -> str:
+        return str(np.datetime64(t, "s").astype("datetime64[M]"))
+
+    learnt = 0
+    for r in rows:
+        past = [p for p in rows if month(released[p["resolution_id"]]) < month(r["forecast_at"]) and min(int(p["price"] * 5), 4) == min(int(r["price"] * 5), 4)]
+        expected = r["price"] + sum(p["yes_won"] - p["price"] for p in past) / (len(past) + 10)
+        assert r["probability"] == pytest.approx(min(max(expected, 0), 1))
+        learnt += bool(past)
+    assert learnt
+    # The prices are those that the accuracy report scores.
+    brier = forecast_accuracy_by_horizon(spark, roots["sf0.01"], (1,)).first()
+    assert (brier.n_forecasts, brier.brier) == (len(rows), pytest.approx(np.mean([(r["price"] - r["yes_won"]) ** 2 for r in rows])))
+
+
+def test_lines_with_values_of_the_wrong_json_type_are_recovered(spark):
+    """The lines are made up, and faulty on purpose."""
+    import json
+
+    good = {"trade_id": "t1", "external_trade_id": "e", "received_at": 50, "observed_at": T0, "price": 0.5, "derived": False, "license": {"type": "x"}}
+    lines = [
+        json.dumps(good), json.dumps(good | {"trade_id": "t0", "received_at": " 40 ", "price": "4e-1", "derived": "TRUE"}),
+        json.dumps(good | {"received_at": "4.0"}), json.dumps(good | {"side": 7, "venue": True, "external_trade_id": "f"}), json.dumps(good | {"side": [1]}),
+        json.dumps(good | {"license": "x", "price": "0.1"}), json.dumps(good | {"observed_at": "99999999999999999999"}), "{'trade_id': 1}", "", "[1]",
+        json.dumps(good | {"price": "01"}), json.dumps(good | {"derived": 1}),
+    ]
+    out, source = fresh(), fresh()
+    staged = [("trades/2026/01/shard-000.jsonl", i + 1, line) for i, line in enumerate(lines)]
+    spark.createDataFrame(staged, "source_file string, line_no bigint, line string").write.parquet(f"{source}/staged_lines.parquet")
+    found = {r.line_no: (r.recovered, r.wrong_columns) for r in recover_rejected_lines(spark, source, out).collect()}
+    assert found == {
+        2: (True, ["derived", "price", "received_at"]), 3: (False, ["received_at"]), 4: (True, ["side", "venue"]), 5: (False, ["side"]),
+        6: (False, ["license", "price"]), 7: (False, ["observed_at"]), 8: (False, None), 10: (False, None), 11: (False, ["price"]), 12: (False, ["derived"]),
+    }
+    written = {r.trade_id: (r.received_at, r.price, r.derived, r.side, r.venue) for r in read_written(spark, out, "trades").collect()}
+    assert written == {"t0": (40, 0.4, True, None, None), "t1": (50, 0.5, False, "7", "true")}
+    assert spark.read.parquet(f"{out}/quarantine/trades").count() == 8

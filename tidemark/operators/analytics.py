@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import columns as C
 from tidemark.operators.build import candles, yes_leg
+from tidemark.operators.timeline import in_blocks, latest_known
+from tidemark.session import saved
 
 BINARY = "binary"
 
@@ -22,6 +24,11 @@ def known_at(facts: DataFrame, t: int) -> DataFrame:
     return facts.where(F.col("released_at") <= F.lit(t))
 
 
+def not_released_after(facts: DataFrame, t: int) -> DataFrame:
+    """Facts without those released after t; where the release time is unknown they stay."""
+    return facts.where(F.col("released_at").isNull() | (F.col("released_at") <= F.lit(t)))
+
+
 def drop_late_bars(bars: DataFrame, tolerance: int = 86400) -> DataFrame:
     """Bars released within `tolerance` seconds of their bar time (NULL dropped)."""
     return bars.where(F.col("released_at") <= F.col("observed_at") + F.lit(tolerance))
@@ -298,3 +305,19 @@ def trade_candles(tape: DataFrame, outcomes: DataFrame, width: int) -> DataFrame
     return bars.join(legs, "instrument_id", "left").select(
         "instrument_id", "market_id", "outcome_label", F.col("end").alias("observed_at"),
         F.greatest("end", "last_release").alias("released_at"), "open", "high", "low", "close", "volume", "trade_count")
+
+
+def price_bursts(tape: DataFrame, gap: int, min_move: float) -> DataFrame:
+    """Runs of an instrument's trades at most `gap` seconds apart whose first and last price differ by `min_move` or more."""
+    # Trades of the same second are in the same burst, so each second is one row.
+    seconds = saved(tape.groupBy("instrument_id", "observed_at").agg(
+        F.min_by("price", "trade_id").alias("first"), F.max_by("price", "trade_id").alias("last"), F.count(F.lit(1)).alias("n")), "traded-seconds")
+    before = F.lag("observed_at").over(Window.partitionBy("instrument_id", "block").orderBy("observed_at"))
+    begins = in_blocks(seconds, "instrument_id", "observed_at", before=1).withColumn("before", before).where(
+        F.col("own") & (F.col("before").isNull() | (F.col("observed_at") - F.col("before") > gap)))
+    placed = latest_known(seconds, begins, "instrument_id", "observed_at", "observed_at", [-F.col("observed_at")], {"observed_at": "started_at"})
+    bursts = placed.groupBy("instrument_id", "started_at").agg(
+        F.max("observed_at").alias("ended_at"), F.min_by("first", "observed_at").alias("first_price"),
+        F.max_by("last", "observed_at").alias("last_price"), F.sum("n").alias("trade_count"))
+    exact = "decimal(26,17)"  # so that a move of exactly the least size counts
+    return bursts.where(F.abs(F.col("last_price").cast(exact) - F.col("first_price").cast(exact)) >= F.lit(str(min_move)).cast(exact))

@@ -64,8 +64,7 @@ def _bar_return(open_: Column, next_open: Column, cap: float) -> Column:
     return (
         F.when(next_open.isNull() | open_.isNull(), F.lit(None).cast("double"))
         .when((open_ == 0) & (next_open == 0), F.lit(None).cast("double"))
-        .when((open_ == 0) & (next_open > 0), F.lit(cap))
-        .when(open_ == 0, F.lit(-cap))
+        .when(open_ == 0, F.lit(cap))
         .otherwise(clipped)
     )
 

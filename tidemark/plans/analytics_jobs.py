@@ -26,7 +26,7 @@ def _src(spark: SparkSession, root: str) -> Sources:
 
 def _released_sources(s: Sources, t: int) -> tuple[DataFrame, DataFrame]:
     """Price bars and resolutions as known at t (bars with NULL released_at dropped)."""
-    return A.known_at(s.price_bars, t), A.known_at(s.resolutions, t)
+    return A.known_at(s.price_bars, t), A.not_released_after(s.resolutions, t)
 
 
 # ------------------------------------------------------------------ calibration
@@ -290,7 +290,7 @@ def known_at_trade_tape(spark: SparkSession, root: str, t: int = DEFAULT_AS_OF,
                         derived_prefix: str = B.DERIVED_PREFIX, derivation_method: str = B.DERIVATION_METHOD) -> DataFrame:
     """The published trade tape as known at t, with the number of trades in each trade's month."""
     s = _src(spark, root)
-    known = A.known_at(s.trades, t)
+    known = A.not_released_after(s.trades, t)
     tape = B.build_trades(known, s.prediction_outcomes, s.provider_instrument_ids, venue, license, derived_prefix, derivation_method)
     # The tape has one row per month and key, so counting the keys needs none of its other columns.
     keys = B.with_trade_month(known).select("period", B.dedupe_key(known).alias("key")).distinct()

@@ -731,6 +731,17 @@ SELECT trade_id, instrument_id, observed_at, price, price_bar_id, bar_observed_a
 ) x WHERE n = 1
 """
 
+STREAM_PRICE_JUMPS = f"""
+WITH gaps AS (
+  SELECT *, CAST(coalesce(observed_at - lag(observed_at) OVER line > 1800, true) AS INT) AS begins FROM {_MONTHLY_DEDUPED_TRADES} t
+  WINDOW line AS (PARTITION BY instrument_id ORDER BY observed_at, trade_id)
+), placed AS (SELECT *, sum(begins) OVER (PARTITION BY instrument_id ORDER BY observed_at, trade_id) AS burst FROM gaps)
+SELECT instrument_id, min(observed_at) AS started_at, max(observed_at) AS ended_at,
+       first(price ORDER BY observed_at, trade_id) AS first_price, last(price ORDER BY observed_at, trade_id) AS last_price, count(*) AS trade_count
+FROM placed GROUP BY instrument_id, burst
+HAVING abs(CAST(last_price AS DECIMAL(26, 17)) - CAST(first_price AS DECIMAL(26, 17))) >= 0.05
+"""
+
 MOMENTUM_POSITIONS = f"""
 WITH ends AS (SELECT market_id, min(resolved_at) AS resolved_at FROM resolutions GROUP BY market_id),
 candles AS (
@@ -1002,6 +1013,7 @@ REFERENCE_SQL = {
     "trade_candles": TRADE_CANDLES,
     "forecast_accuracy_by_horizon": FORECAST_ACCURACY_BY_HORIZON,
     "trades_with_last_bar": TRADES_WITH_LAST_BAR,
+    "stream_price_jumps": STREAM_PRICE_JUMPS,
     "momentum_positions": MOMENTUM_POSITIONS,
     "return_risk_by_category": RETURN_RISK_BY_CATEGORY,
     "convert_staged_lines": CONVERT_STAGED_LINES,

@@ -72,6 +72,37 @@ def momentum_positions(spark: SparkSession, root: str, width: int = 3600, w: int
     return positions(saved(yes_candles(Sources(configure(spark), root), width), "yes-candles"), w)
 
 
+def day_ahead_prices(s: Sources) -> DataFrame:
+    """Per resolution of a binary market with a known winner: the last Yes close released a day before, and whether Yes won."""
+    pairs = A.resolved_binary(s.prediction_markets, s.resolutions, s.prediction_outcomes, require_label=True).select(
+        "resolution_id", "market_id", "released_at", (F.col("resolved_at") - 86400).alias("forecast_at"),
+        C.contains_yes("winning_outcome_label").cast("int").alias("yes_won"))
+    bars = B.yes_leg(B.candles(s.price_bars, s.prediction_outcomes)).where(F.col("observed_at").isNotNull())
+    latest = [-F.col("observed_at"), -F.col("released_at"), F.col("price_bar_id")]
+    return latest_known(pairs, bars, "market_id", "forecast_at", "released_at", latest, {"close": "price"}).where(F.col("price").isNotNull())
+
+
+def walk_forward_forecasts(spark: SparkSession, root: str, bins: int = 20, prior: float = 50.0) -> DataFrame:
+    """Day-ahead forecasts that correct the market price by how far off it has been, learnt month by month without lookahead.
+
+    For each month the model is the mean of outcome minus price in each price bin,
+    over resolutions released before the month, and shrunk as if ``prior``
+    further ones had been priced right.
+    """
+    place = F.least(F.floor(F.greatest("price", F.lit(0.0)) * bins), F.lit(bins - 1))
+    rows = saved(day_ahead_prices(Sources(configure(spark), root)).withColumn("bin", place), "day-ahead-prices")
+    # One row per month and bin, so the running sums are small however many markets there are.
+    learnt = rows.groupBy(C.month_of_epoch("released_at").alias("month"), "bin").agg(
+        F.sum(F.col("yes_won") - F.col("price")).alias("off"), F.count(F.lit(1)).alias("n"))
+    asked = rows.select(C.month_of_epoch("forecast_at").alias("month"), "bin").distinct()
+    so_far = Window.partitionBy("bin").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    models = asked.join(learnt, ["month", "bin"], "full").select(
+        "month", "bin", (F.coalesce(F.sum("off").over(so_far), F.lit(0.0)) / (F.coalesce(F.sum("n").over(so_far), F.lit(0)) + prior)).alias("correction"))
+    forecasts = rows.withColumn("month", C.month_of_epoch("forecast_at")).join(models, ["month", "bin"])
+    probability = F.least(F.greatest(F.col("price") + F.col("correction"), F.lit(0.0)), F.lit(1.0))
+    return forecasts.select("resolution_id", "market_id", "forecast_at", "price", probability.alias("probability"), "yes_won")
+
+
 def return_risk_by_category(spark: SparkSession, root: str, sma_window: int = 14) -> DataFrame:
     """Exact quantiles of the momentum strategy's daily returns while invested, and the mean of the worst twentieth, per category."""
     s = Sources(configure(spark), root)
