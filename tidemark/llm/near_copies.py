@@ -29,7 +29,7 @@ from tidemark.llm.shingles import mixed, shingle_hashes, shingle_sets, slices
 from tidemark.llm.worktables import stored
 
 BANDS, ROWS = 40, 5
-SKETCH_LONGS, FINE_SKETCH_LONGS = 2, 64
+SKETCH_LONGS, FIRST_LONGS, FINE_SKETCH_LONGS = 2, 16, 128
 #: Pairs pass whose sketches agree in no fewer bits than so many standard deviations below what is expected.
 DEVIATIONS = 6
 SIGNATURES = ("doc_id long, n_shingles long, set_high long, set_low long, sketch array<long>, bands array<long>")
@@ -112,7 +112,7 @@ def _similar(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
 def _comparable(a: str, b: str, percent: int, longs: int) -> Column:
     """Whether set sizes and sketches of two rows allow the wanted similarity."""
     sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    if longs > 16:  # written out, so many terms would make a method that the JVM never compiles
+    if longs > FIRST_LONGS:  # written out, so many terms would make a method that the JVM never compiles
         differing = F.aggregate(F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     else:
         differing = sum((F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(longs)), F.lit(0))
@@ -149,7 +149,7 @@ def unconnected_pairs(shared: DataFrame, roots: DataFrame, facts: DataFrame, tex
     # A pair counts in its first common bucket only.  If one of the two is a centre there, they have been compared.
     first_common = F.array_intersect("one.bands", "two.bands")[0] == F.col("one.band")
     across = one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.component") != F.col("two.component")) & once
-                      & _comparable("one", "two", percent, FINE_SKETCH_LONGS // 4) & _comparable("one", "two", percent, FINE_SKETCH_LONGS) & first_common)
+                      & _comparable("one", "two", percent, FIRST_LONGS) & _comparable("one", "two", percent, FINE_SKETCH_LONGS) & first_common)
     return across.select(F.greatest("one.doc_id", "two.doc_id").alias("node"), F.least("one.doc_id", "two.doc_id").alias("other"))
 
 
@@ -181,12 +181,14 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75, seed: int =
     a, b = facts.alias("a"), facts.alias("b")
     with_centre = shared.filter("doc_id <> centre").select(
         F.greatest("doc_id", "centre").alias("node"), F.least("doc_id", "centre").alias("other")).distinct()
-    likely = with_centre.join(a, F.col("node") == F.col("a.doc_id")).join(b, F.col("other") == F.col("b.doc_id")).filter(
-        _comparable("a", "b", percent, SKETCH_LONGS)).select("node", "other")
+    likely = stored(with_centre.join(a, F.col("node") == F.col("a.doc_id")).join(b, F.col("other") == F.col("b.doc_id")).filter(
+        _comparable("a", "b", percent, SKETCH_LONGS)).select("node", "other"), "likely-pairs")
     links = stored(confirmed(likely, texts, words, percent), "links")
 
     roots = stored(components(links), "first-components")
-    pairs = stored(unconnected_pairs(shared, roots.withColumnRenamed("node", "doc_id"), facts, texts, words, percent, seed), "cross-pairs")
+    pairs = unconnected_pairs(shared, roots.withColumnRenamed("node", "doc_id"), facts, texts, words, percent, seed)
+    # One of the two can be a centre in another bucket; then they have been compared already.
+    pairs = stored(pairs.join(likely.hint("merge"), ["node", "other"], "left_anti"), "cross-pairs")
     # Links to the roots connect the same documents as all links so far, and are fewer.
     joined = roots.withColumnRenamed("component", "other").unionByName(confirmed(pairs, texts, words, percent))
     final = components(joined).withColumnRenamed("node", "first_id")
