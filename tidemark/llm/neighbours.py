@@ -26,8 +26,10 @@ from tidemark.llm.worktables import stored
 DEGREE = 24
 BLOCK_ROWS = 1000
 BLOCKINGS = 6
-DESCENTS = 3
-POOL = 180
+#: NN-descent ends when a round changes less than this share of all links.
+SETTLED = 0.1
+#: How many nodes a search keeps, and how many it walks from at once.  A wider search finds more and takes longer.
+WIDTH, STEP = 200, 24
 LINKS = "node long, other long, score float"
 
 
@@ -120,8 +122,10 @@ def neighbour_graph(units: DataFrame, seed: int = 1) -> DataFrame:
     for n in range(1, BLOCKINGS):
         links = links.unionByName(first_links(units, rows, seed + n))
     graph = stored(_best(links, DEGREE), "neighbour-graph")
-    for _ in range(DESCENTS):
-        graph = descend(graph, units)
+    links, changed = graph.count(), 1.0
+    while changed > SETTLED:
+        before, graph = graph, descend(graph, units)
+        changed = graph.join(before, ["node", "other"], "left_anti").count() / max(links, 1)
     return graph
 
 
@@ -132,21 +136,30 @@ def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("other"), pa.array(scores)], names=["node", "other", "score"])
 
 
-def greedy_search(starts: DataFrame, graph: DataFrame, units: DataFrame) -> DataFrame:
-    """The best ``POOL`` nodes that each start ``node`` reaches, by greedy steps over the graph."""
+def greedy_search(starts: DataFrame, graph: DataFrame, units: DataFrame, width: int = WIDTH) -> DataFrame:
+    """The best ``width`` nodes that each start ``node`` reaches, by greedy steps over the graph.
+
+    Each step follows the roads of the ``STEP`` best nodes not yet walked and
+    scores only nodes that the search has not seen.  A search ends when all of
+    its best ``width`` nodes are walked, so its work does not grow with the table.
+    """
     both = graph.unionByName(graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "score"))
     # Nodes that are near to very many others keep their best roads only, as in the graph itself.
     roads = stored(_best(both, 2 * DEGREE).select(F.col("node").alias("via"), F.col("other").alias("next")), "graph-roads")
     queries = stored(units.join(starts, "node", "left_semi").withColumnRenamed("unit", "query_unit"), "query-vectors")
     pool = stored(graph.join(starts, "node", "left_semi").withColumn("walked", F.lit(False)), "search-pool")
+    seen = pool.select("node", "other")
+    best_first = Window.partitionBy("node").orderBy(F.desc("score"), "other")
     while not pool.filter(~F.col("walked")).isEmpty():
-        steps = pool.filter(~F.col("walked")).join(roads, F.col("other") == F.col("via")).select("node", F.col("next").alias("other"))
-        fresh = steps.filter("node <> other").distinct().join(pool.select("node", "other"), ["node", "other"], "left_anti")
+        turn = F.row_number().over(Window.partitionBy("node").orderBy("walked", F.desc("score"), "other"))
+        placed = pool.withColumn("now", ~F.col("walked") & (turn <= STEP))
+        steps = placed.filter("now").join(roads, F.col("other") == F.col("via")).select("node", F.col("next").alias("other"))
+        fresh = steps.filter("node <> other").distinct().join(seen, ["node", "other"], "left_anti")
         pairs = fresh.join(queries, "node").join(units.withColumnRenamed("node", "other"), "other")
-        scored = pairs.select("node", "other", "query_unit", "unit").mapInArrow(_scored, LINKS).withColumn("walked", F.lit(False))
-        rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "other"))
-        every = pool.withColumn("walked", F.lit(True)).unionByName(scored)
-        pool = stored(every.withColumn("rank", rank).filter(F.col("rank") <= POOL).drop("rank"), "search-pool")
+        scored = stored(pairs.select("node", "other", "query_unit", "unit").mapInArrow(_scored, LINKS), "scored-nodes")
+        seen = seen.unionByName(scored.select("node", "other"))
+        every = placed.withColumn("walked", F.col("walked") | F.col("now")).drop("now").unionByName(scored.withColumn("walked", F.lit(False)))
+        pool = stored(every.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= width).drop("rank"), "search-pool")
     return pool
 
 
