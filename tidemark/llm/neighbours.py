@@ -5,7 +5,8 @@ members are compared with each other.  NN-descent then improves it: a vector's
 neighbours are likely to be neighbours of each other, so each round joins every
 node's neighbours with their vectors, compares them pairwise and keeps each
 node's best.  Queries walk the graph greedily: they compare themselves with the
-neighbours of the best nodes found so far, until none of those is new.
+neighbours of the best nodes found so far, until none of those is new.  A wider
+search finds more of the true neighbours.
 
 Nearness is the cosine.  Vectors that are null, of zero length or hold null or
 non-finite components take no part.  Equal vectors are one node of the graph, and
@@ -141,7 +142,7 @@ def greedy_search(starts: DataFrame, graph: DataFrame, units: DataFrame, width:
 
     Each step follows the roads of the ``STEP`` best nodes not yet walked and
     scores only nodes that the search has not seen.  A search ends when all of
-    its best ``width`` nodes are walked, so its work does not grow with the table.
+    its best ``width`` nodes are walked.
     """
     both = graph.unionByName(graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "score"))
     # Nodes that are near to very many others keep their best roads only, as in the graph itself.
