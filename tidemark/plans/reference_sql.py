@@ -739,7 +739,7 @@ WITH gaps AS (
 SELECT instrument_id, min(observed_at) AS started_at, max(observed_at) AS ended_at,
        first(price ORDER BY observed_at, trade_id) AS first_price, last(price ORDER BY observed_at, trade_id) AS last_price, count(*) AS trade_count
 FROM placed GROUP BY instrument_id, burst
-HAVING abs(CAST(last_price AS DECIMAL(26, 17)) - CAST(first_price AS DECIMAL(26, 17))) >= 0.05
+HAVING abs(CAST(CAST(last_price AS VARCHAR) AS DECIMAL(26, 17)) - CAST(CAST(first_price AS VARCHAR) AS DECIMAL(26, 17))) >= 0.05
 """
 
 MOMENTUM_POSITIONS = f"""
