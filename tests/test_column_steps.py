@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -55,6 +57,15 @@ def test_top_markets_can_rank_null_volumes_last(spark):
     assert ranked[1].volume_m_usd == 1.0 and ranked[2].volume_m_usd is None
 
 
+def test_staged_lines_are_compressed(spark):
+    rows = spark.createDataFrame([(f"t{i}", i, "2026-01") for i in range(2000)], "trade_id string, observed_at long, period string")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert [tuple(r) for r in sinks.write_jsonl_monthly(rows, root, "trades").collect()] == [("2026-01", 2000)]
+    files = [p for p in Path(root, "jsonl", "trades").rglob("part-*")]
+    lines = [line for p in files for line in gzip.decompress(p.read_bytes()).splitlines()]
+    assert len(lines) == 2000 and sum(p.stat().st_size for p in files) < sum(map(len, lines)) / 3
+
+
 def test_jsonl_staging_round_trip(spark):
     legs = table(spark, "prediction_outcomes", [leg("y", "m", "Yes")])
     ids = table(spark, "provider_instrument_ids", [
