@@ -20,7 +20,7 @@ from tidemark.llm.packing import pack, packed_pieces
 from tidemark.llm.quality import quality_scores
 from tidemark.llm.similar_lines import one_word_apart, repeated_lines, without_repeated_lines
 from tidemark.llm.token_files import LONGEST_CODE, code_lengths, read_token_files, write_token_files
-from tidemark.llm.tokens import read_tokenizer
+from tidemark.llm.tokens import WordEncoder, read_tokenizer
 from tidemark.llm.toxicity import toxicity_scores
 from tidemark.session import fresh_work_dir
 
@@ -210,6 +210,21 @@ def encoded(path: str, text: str | None, end_id: int) -> bytes:
     return np.array(Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids + [end_id], "<u4").tobytes()
 
 
+def test_words_are_remembered_without_the_stops_after_them(tokenizers):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    texts = ["a word, a word. A word: word; word! word?", "don't.stop,now", " x<|endoftext|>.y\n\n b,", "two  blanks.\tand, tabs ", None]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        definition = read_tokenizer(tokenizers[name])
+        encoder, library = WordEncoder(definition), Tokenizer.from_str(definition)
+        ids, begins = encoder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(begins, begins[1:])] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    encoder = WordEncoder(read_tokenizer(tokenizers["byte_bpe_50k.json"]))
+    encoder.encode(pa.array([" word, word. word: word; word! word?"]))
+    assert len(encoder.begins) == 7
+
+
 def test_token_files_give_back_all_ids_in_order(spark, docs, empty, tokenizers):
     path, start = fresh_work_dir(spark, "token-files"), 0
     write_token_files(docs, path, read_tokenizer(tokenizers["byte_bpe_50k.json"]), end_id=0)
