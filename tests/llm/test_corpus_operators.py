@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,7 +15,7 @@ import pytest
 from tidemark.llm import repeated_spans as spans
 from tidemark.llm.exact_copies import drop_copies, mark_copies
 from tidemark.llm.mixing import mix_report, mixed_rows
-from tidemark.llm.near_copies import near_copies
+from tidemark.llm.near_copies import _sketches, near_copies
 from tidemark.llm.neighbours import nearest
 from tidemark.llm.packing import pack, packed_pieces
 from tidemark.llm.quality import quality_scores
@@ -210,6 +211,18 @@ def encoded(path: str, text: str | None, end_id: int) -> bytes:
     return np.array(Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids + [end_id], "<u4").tobytes()
 
 
+def test_sketches_take_less_memory_than_their_minima():
+    minima = np.random.default_rng(5).integers(0, 1 << 32, (8192, 300), dtype=np.uint32)
+    _sketches(minima[:, :1])  # modules that are loaded on first use count as memory, too
+    tracemalloc.start()
+    try:
+        sketches = _sketches(minima)
+        assert tracemalloc.get_traced_memory()[1] < minima.nbytes
+    finally:
+        tracemalloc.stop()
+    assert len(sketches) == 300 and {len(s) for s in sketches} == {128}
+
+
 def test_words_are_remembered_without_the_stops_after_them(tokenizers):
     import pyarrow as pa
     from tokenizers import Tokenizer

@@ -56,9 +56,11 @@ def _lists(rows: np.ndarray) -> pa.Array:
 
 
 def _sketches(minima: np.ndarray) -> pa.Array:
-    """One bit of every minimum."""
-    bits = np.packbits((mixed(minima.astype(np.uint64)) & np.uint64(1)).astype(np.uint8).T, axis=1)
-    return _lists(np.ascontiguousarray(bits).view(np.uint64))
+    """One bit of every minimum; the 64-bit values in between exist for eight functions at a time."""
+    bits = np.empty((minima.shape[1], len(minima) // 8), np.uint8)
+    for k in range(0, len(minima), 8):
+        bits[:, k // 8] = np.packbits((mixed(minima[k:k + 8].astype(np.uint64)) & np.uint64(1)).astype(np.uint8), axis=0)[0]
+    return _lists(bits.view(np.uint64))
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], words: int, seed: int) -> Iterator[pa.RecordBatch]:

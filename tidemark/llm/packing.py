@@ -24,6 +24,8 @@ from tidemark.llm.shingles import slices
 from tidemark.llm.tokens import binary_rows, with_end_id, word_encoder
 
 GROUP_DOCUMENTS = 2000
+#: So much text is encoded at once; more would save little time and take more memory next to the executor's heap.
+ENCODED_BYTES = 1 << 20
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -99,7 +101,7 @@ def pack(sizes: list[int], capacity: int) -> list[list[tuple[int, int, int]]]:
 def _tokenized(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder = word_encoder(definition)
     for batch in batches:
-        for start, end in slices(batch.column("text"), 4 << 20):
+        for start, end in slices(batch.column("text"), ENCODED_BYTES):
             part = batch.slice(start, end - start)
             ids, begins = with_end_id(*encoder.encode(part.column("text")), end_id)
             yield pa.RecordBatch.from_arrays(
